@@ -1,11 +1,12 @@
 """Column expressions shared by the jobs.
 
-All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation; none calls back into Python.
+All but ``plain_number`` are built-in Spark expressions, so they stay inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,11 +100,32 @@ def strict(agg_value: Column, any_null: Column) -> Column:
 
 
 def plain_number(c, significant: int = 15) -> Column:
-    """A number in plain decimal with at most ``significant`` significant
-    digits and no trailing zeros (100 gives '100')."""
-    text = F.format_string(f"%.{significant}g", col_(c))
-    text = F.when(F.instr(text, ".") > 0, F.regexp_replace(text, r"0+$", "")).otherwise(text)
-    return F.regexp_replace(text, r"\.$", "")
+    """A number as plain decimal text with at most ``significant`` significant
+    digits and no trailing zeros (100 gives '100').
+
+    Rounding follows the number's exact binary value, which the JVM's own
+    formatter does not, so this runs as an Arrow-batched pandas function; it
+    is meant for small summary tables. The function body is self-contained so
+    executors need nothing but pandas to run it.
+    """
+
+    def format_plain(value):
+        from decimal import Decimal
+
+        if value is None or value != value:
+            return None
+        text = f"{float(value):.{significant}g}"
+        if "e" in text or "E" in text:
+            text = format(Decimal(text), "f")
+        if "." in text:
+            text = text.rstrip("0").rstrip(".")
+        return text
+
+    @F.pandas_udf("string")
+    def fmt(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if pd.isna(v) else format_plain(v))
+
+    return fmt(col_(c))
 
 
 # Weights are summed as whole micro-pounds so a sum is exact and does not

@@ -1,11 +1,2 @@
--- uses: _p2_rules
-WITH candidates AS (
-  SELECT m.LOT_NUM, t.EndTime, 'Missing' AS ErrorType FROM p2_missing m JOIN p2_lot_times t USING (LOT_NUM)
-  UNION ALL
-  SELECT LOT_NUM, EndTime, 'Value Error' FROM p2_value_errors
-  UNION ALL
-  SELECT o.LOT_NUM, t.EndTime, 'One Batch' FROM p2_one_batch o JOIN p2_lot_times t USING (LOT_NUM)
-)
-SELECT LOT_NUM, EndTime, ErrorType FROM (
-  SELECT *, row_number() OVER (PARTITION BY LOT_NUM ORDER BY EndTime NULLS LAST, ErrorType) AS rn FROM candidates
-) WHERE rn = 1
+-- uses: _p2_rules _error_log
+SELECT * FROM err_log
