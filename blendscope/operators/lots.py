@@ -1,20 +1,22 @@
 """The lot pipeline: deduplicate additions, judge lots, measure recipe accuracy.
 
-Everything here is a chain of ``groupBy`` aggregations whose keys all contain
-the lot, finest first:
+One chain, each step keyed by the lot and something finer, so each stage
+has a single consumer and Spark never recomputes an earlier stage:
 
 1. ``addition_groups``  one row per (lot, batch, material): the first logged
    record's values plus spreads and null flags over every record of the key.
    Re-sent copies and re-weighs collapse here, in the map-side partial
-   aggregate, before any shuffle of whole lots.
-2. ``batch_counts``     one row per (lot, batch): number of distinct materials.
+   aggregate, before the first shuffle.
+2. ``with_batch_sizes`` a window per (lot, batch) counting its distinct
+   materials.
 3. ``material_groups``  one row per (lot, material): weight spreads for the
-   value rule, and the ingredient's accuracy parts over clean rows.
-4. ``lot_verdicts``     one row per lot: every rule's verdict and lot totals.
+   value rule, and the ingredient's accuracy parts over kept records.
+4. ``lot_context``      a window per lot over its materials adds every rule's
+   verdict and the lot totals to each (lot, material) row.
 
-Each step pre-aggregates before its shuffle, so even a lot holding a large
-share of all rows is spread over many tasks until it is a handful of rows.
-No window or collection over a whole lot is used.
+No step gathers a lot's additions in one place: the windows hold one batch's
+or one lot's distinct materials, which the ingredient catalogue bounds, and
+everything before them is a pre-aggregated groupBy.
 
 The merges are idempotent (min-by record id, max, min, logical or), so
 re-aggregating the union of partial results of overlapping inputs gives the
@@ -23,7 +25,7 @@ same groups; the incremental and streaming jobs rely on this.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendscope.functions import after, from_micro_units, micro_units, percent, strict
@@ -103,16 +105,20 @@ def clean_row(plant: PlantRules) -> "F.Column":
     return F.col("complete") & F.coalesce(after("END_TIME", plant.cutoff), F.lit(False))
 
 
-def batch_counts(groups: DataFrame) -> DataFrame:
-    """Distinct materials per (lot, batch); a null material counts as one."""
-    return groups.groupBy("LOT_NUM", "BATCH_NUM").agg(F.count(F.lit(1)).alias("ningreds"))
+def with_batch_sizes(groups: DataFrame) -> DataFrame:
+    """Add ``ningreds``, the number of distinct materials of the row's batch
+    (a null material counting as one). The window holds one batch's distinct
+    materials, so its size is bounded by the ingredient catalogue."""
+    w = Window.partitionBy("LOT_NUM", "BATCH_NUM")
+    return groups.withColumn("ningreds", F.count(F.lit(1)).over(w))
 
 
-def material_groups(groups: DataFrame, plant: PlantRules) -> DataFrame:
+def material_groups(groups: DataFrame, plant: PlantRules, exact_variants: bool = False) -> DataFrame:
     """Per (lot, material): strict spreads and the ingredient's accuracy parts.
 
     Spreads are null when any value of the group is null. The accuracy parts
-    cover the kept records only (``n_kept`` of them).
+    cover the kept records only (``n_kept`` of them). ``groups`` must carry
+    ``ningreds`` (see ``with_batch_sizes``).
     """
     ok = clean_row(plant)
     if plant.target_policy == "lowest_batch":
@@ -123,6 +129,7 @@ def material_groups(groups: DataFrame, plant: PlantRules) -> DataFrame:
         raise ValueError(f"unknown target policy {plant.target_policy!r}")
     tar_null = F.bool_or("tar_null")
     act_null = F.bool_or("act_null")
+    extra = [F.collect_set("ningreds").alias("ningreds_set")] if exact_variants else []
     return groups.groupBy("LOT_NUM", "MaterialID").agg(
         strict(F.max("tar_max"), tar_null).alias("TarMax"),
         strict(F.min("tar_min"), tar_null).alias("TarMin"),
@@ -132,12 +139,15 @@ def material_groups(groups: DataFrame, plant: PlantRules) -> DataFrame:
         F.max("end_max").alias("end_latest"),
         F.max("BATCH_NUM").alias("batch_max"),
         F.bool_or(F.col("BATCH_NUM").isNull()).alias("batch_null"),
+        F.min("ningreds").alias("ningreds_min"),
+        F.max("ningreds").alias("ningreds_max"),
         F.max(F.when(ok, F.col("END_TIME"))).alias("EndTime"),
         F.sum(F.when(ok, micro_units("ACTUAL"))).alias("ingred_u"),
         first_target.alias("FirstBatchIngredWeight"),
         F.sum(F.when(ok & (F.col("BATCH_NUM") == 1), micro_units("TARGET"))).alias("b1_target_u"),
         F.max(F.when(ok, F.col("TRGT_WGHT"))).alias("row_order_wt"),
         F.count_if(ok).alias("n_kept"),
+        *extra,
     ).withColumns(
         {
             "TarRange": F.col("TarMax") - F.col("TarMin"),
@@ -155,41 +165,55 @@ def value_error(plant: PlantRules) -> "F.Column":
     return F.coalesce(F.col("TarRange") > limit, F.lit(False)) | F.coalesce(F.col("ActRange") > limit, F.lit(False))
 
 
-def lot_verdicts(counts: DataFrame, materials: DataFrame, plant: PlantRules, lot_orders: DataFrame | None = None,
-                 exact_variants: bool = False) -> DataFrame:
-    """One row per lot: rule verdicts, latest times and accuracy totals.
+LOT_COLUMNS = [
+    "value_error",
+    "zero_material",
+    "max_batch",
+    "EndTime_lot",
+    "end_latest_lot",
+    "ActTotalOrderWt",
+    "FirstBatchTarWt",
+    "OrderWt",
+    "n_kept_lot",
+    "missing",
+    "one_batch",
+    "rules_ok",
+    "ok",
+]
+
+
+def lot_context(materials: DataFrame, plant: PlantRules, lot_orders: DataFrame | None = None,
+                exact_variants: bool = False) -> DataFrame:
+    """Every (lot, material) row with its lot's verdicts and totals.
 
-    missing      batches hold different numbers of distinct materials
-    value_error  some material's target or actual spread exceeds the limit
+    The lot-level values are window aggregates over the lot's materials, so
+    the lot never passes through a separate aggregate and join; a window
+    holds one lot's distinct materials, bounded by the ingredient catalogue.
+
+    missing       batches hold different numbers of distinct materials
+    value_error   some material's target or actual spread exceeds the limit
     zero_material some addition logs ingredient code 0
-    one_batch    the highest batch number is 1 (and none is null)
-    ok           the lot passes every rule the plant applies and, for a
-                 plant whose ordered weight comes from an orders export, has
-                 an order with a weight
+    one_batch     the highest batch number is 1 (and none is null)
+    rules_ok      the lot passes every rule the plant applies
+    ok            rules_ok and, where the ordered weight comes from an orders
+                  export, the lot has an order with a weight
     """
-    per_batch = counts.groupBy("LOT_NUM").agg(
-        F.min("ningreds").alias("ningreds_min"),
-        F.max("ningreds").alias("ningreds_max"),
-        *([F.count_distinct("ningreds").alias("n_diffningreds")] if exact_variants else []),
-    )
-    per_material = materials.groupBy("LOT_NUM").agg(
-        F.bool_or(value_error(plant)).alias("value_error"),
-        F.coalesce(F.bool_or(F.col("MaterialID") == 0), F.lit(False)).alias("zero_material"),
-        strict(F.max("batch_max"), F.bool_or("batch_null")).alias("max_batch"),
-        strict(F.max("end_strict"), F.bool_or(F.col("end_strict").isNull())).alias("EndTime"),
-        F.max("end_latest").alias("end_latest"),
-        from_micro_units(F.sum("ingred_u")).alias("ActTotalOrderWt"),
-        from_micro_units(F.sum("b1_target_u")).alias("FirstBatchTarWt"),
-        F.max("row_order_wt").alias("row_order_wt"),
-        F.sum("n_kept").alias("n_kept"),
-    )
-    lots = per_material.join(per_batch, "LOT_NUM")
-    lots = lots.withColumns(
-        {
-            "missing": F.col("ningreds_min") != F.col("ningreds_max"),
-            "one_batch": F.coalesce(F.col("max_batch") == 1, F.lit(False)),
-        }
-    )
+    w = Window.partitionBy("LOT_NUM")
+    lot = {
+        "value_error": F.bool_or(value_error(plant)).over(w),
+        "zero_material": F.coalesce(F.bool_or(F.col("MaterialID") == 0).over(w), F.lit(False)),
+        "max_batch": strict(F.max("batch_max").over(w), F.bool_or("batch_null").over(w)),
+        "EndTime_lot": strict(F.max("end_strict").over(w), F.bool_or(F.col("end_strict").isNull()).over(w)),
+        "end_latest_lot": F.max("end_latest").over(w),
+        "ActTotalOrderWt": from_micro_units(F.sum("ingred_u").over(w)),
+        "FirstBatchTarWt": from_micro_units(F.sum("b1_target_u").over(w)),
+        "row_order_wt_lot": F.max("row_order_wt").over(w),
+        "n_kept_lot": F.sum("n_kept").over(w),
+        "missing": F.min("ningreds_min").over(w) != F.max("ningreds_max").over(w),
+    }
+    if exact_variants:
+        lot["n_diffningreds"] = F.size(F.array_distinct(F.flatten(F.collect_list("ningreds_set").over(w)))).cast("long")
+    ctx = materials.withColumns(lot).withColumn("one_batch", F.coalesce(F.col("max_batch") == 1, F.lit(False)))
     failed = F.col("missing")
     if plant.value_limit is not None:
         failed = failed | F.col("value_error")
@@ -198,26 +222,39 @@ def lot_verdicts(counts: DataFrame, materials: DataFrame, plant: PlantRules, lot
     if plant.one_batch_rule:
         failed = failed | F.col("one_batch")
     if lot_orders is not None:
-        lots = lots.join(lot_orders, "LOT_NUM", "left").withColumn("OrderWt", F.col("order_weight"))
-        lots = lots.withColumn("has_order", F.coalesce(F.col("order_rows") > 0, F.lit(False)))
+        ctx = ctx.join(lot_orders, "LOT_NUM", "left").withColumns(
+            {
+                "OrderWt": F.col("order_weight"),
+                "has_order": F.coalesce(F.col("order_rows") > 0, F.lit(False)),
+            }
+        )
         passes = ~failed & F.col("OrderWt").isNotNull()
     else:
-        lots = lots.withColumn("OrderWt", F.col("row_order_wt"))
+        ctx = ctx.withColumn("OrderWt", F.col("row_order_wt_lot"))
         passes = ~failed
-    return lots.withColumn("rules_ok", ~failed).withColumn("ok", passes)
+    return ctx.withColumn("rules_ok", ~failed).withColumn("ok", passes)
+
+
+def lot_verdicts(context: DataFrame) -> DataFrame:
+    """One row per lot from the lot context (all its rows agree on lot values).
+
+    The context is already partitioned by lot, so this needs no shuffle.
+    """
+    cols = [c for c in LOT_COLUMNS + ["has_order", "n_diffningreds"] if c in context.columns]
+    out = context.groupBy("LOT_NUM").agg(*[F.first(c).alias(c) for c in cols])
+    return out.withColumnsRenamed({"EndTime_lot": "EndTime", "end_latest_lot": "end_latest", "n_kept_lot": "n_kept"})
 
 
 def lot_orders(orders: DataFrame) -> DataFrame:
-    """Per lot of an orders export: its row count, distinct weights and the
-    weight of its first row in export order (file, then row)."""
+    """Per lot of an orders export: its row count and the weight of its first
+    row in export order (file, then row)."""
     return orders.groupBy("LOT_NUM").agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.count_distinct("TRGT_WGHT").alias("distinct_weights"),
         F.min_by("TRGT_WGHT", F.struct("_file", "_row")).alias("order_weight"),
     )
 
 
-def accuracy(materials: DataFrame, lots: DataFrame) -> DataFrame:
+def accuracy(context: DataFrame) -> DataFrame:
     """Ingredient accuracy of every kept (lot, material).
 
     TarPercbyFirst  recipe share: first-batch target of the ingredient over
@@ -227,14 +264,10 @@ def accuracy(materials: DataFrame, lots: DataFrame) -> DataFrame:
     OrderDiff_inPerc the deviation, ActPerc - TarPercbyFirst
     Division by zero gives null.
     """
-    m = materials.where(F.col("n_kept") > 0).select(
-        "LOT_NUM", "MaterialID", "EndTime", "IngredWeight", "FirstBatchIngredWeight"
-    )
-    lot = lots.where("ok").select("LOT_NUM", "ActTotalOrderWt", "OrderWt", "FirstBatchTarWt")
-    joined = m.join(lot, "LOT_NUM")
+    kept = context.where(F.col("ok") & (F.col("n_kept") > 0))
     tar = percent("FirstBatchIngredWeight", "FirstBatchTarWt")
     act = percent("IngredWeight", "ActTotalOrderWt")
-    return joined.select(
+    return kept.select(
         "LOT_NUM",
         "MaterialID",
         "EndTime",
@@ -261,27 +294,21 @@ def clean_rows(groups: DataFrame, lots: DataFrame, plant: PlantRules) -> DataFra
 ERROR_TYPES = ["Missing", "One Batch", "Value Error"]
 
 
-def error_candidates(materials: DataFrame, lots: DataFrame, plant: PlantRules) -> DataFrame:
+def error_candidates(context: DataFrame, plant: PlantRules) -> DataFrame:
     """Every logging error of every lot with the time it is dated by.
 
     Missing and One Batch carry the lot's latest time, Value Error the
     offending material's; a time is null when any time of its group is.
-    Lots logging material 0 are dropped but not reported for it.
+    Lots logging material 0 are dropped but not reported for it. Lot-level
+    candidates repeat on each of the lot's rows; ``first_error`` keeps one.
     """
-    missing = lots.where("missing").select("LOT_NUM", "EndTime", F.lit("Missing").alias("ErrorType"))
-    parts = [missing]
+    kinds = [F.when(F.col("missing"), F.struct(F.col("EndTime_lot").alias("EndTime"), F.lit("Missing").alias("ErrorType")))]
     if plant.one_batch_rule:
-        parts.append(lots.where("one_batch").select("LOT_NUM", "EndTime", F.lit("One Batch").alias("ErrorType")))
+        kinds.append(F.when(F.col("one_batch"), F.struct(F.col("EndTime_lot").alias("EndTime"), F.lit("One Batch").alias("ErrorType"))))
     if plant.value_limit is not None:
-        parts.append(
-            materials.where(value_error(plant)).select(
-                "LOT_NUM", F.col("end_strict").alias("EndTime"), F.lit("Value Error").alias("ErrorType")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        kinds.append(F.when(value_error(plant), F.struct(F.col("end_strict").alias("EndTime"), F.lit("Value Error").alias("ErrorType"))))
+    found = context.select("LOT_NUM", F.explode(F.array_compact(F.array(*kinds))).alias("c"))
+    return found.select("LOT_NUM", "c.EndTime", "c.ErrorType")
 
 
 def first_error(candidates: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ EXACT_KERNEL_REACH = 39.0
 
 
 def kernel_density(values: DataFrame, group: str, value: str, bandwidth: float = 0.03, points: int = 512,
-                   view: tuple[float, float] | None = None, reach: float = EXACT_KERNEL_REACH) -> DataFrame:
+                   view: tuple[float, float] | None = None, reach: float = EXACT_KERNEL_REACH,
+                   materialize: bool = True) -> DataFrame:
     """Gaussian kernel density per group on one common grid, scaled to peak 1.
 
     The grid has ``points`` evenly spaced points from the smallest to the
@@ -102,6 +103,11 @@ def kernel_density(values: DataFrame, group: str, value: str, bandwidth: float =
     rows.
     """
     v = values.select(F.col(group).alias("_g"), F.col(value).alias("_x")).where(F.col("_x").isNotNull())
+    if materialize:
+        # the grid bounds and the kernel sums both read the values; write them
+        # once to the shared checkpoint folder instead of computing them twice
+        ensure_checkpoint_dir(values.sparkSession)
+        v = v.checkpoint()
     bounds = v.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()

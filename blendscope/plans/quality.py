@@ -19,7 +19,7 @@ ERROR_CHART_TOP = 10
 
 
 def error_log_from(stages: PlantStages) -> DataFrame:
-    return L.first_error(L.error_candidates(stages.materials, stages.lots, stages.plant))
+    return L.first_error(L.error_candidates(stages.materials, stages.plant))
 
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +88,19 @@ def zero_material_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_profile_from(stages: PlantStages) -> DataFrame:
-    kept = stages.clean.select("LOT_NUM").distinct().withColumn("kept", F.lit(True))
-    lots = stages.lots.join(kept, "LOT_NUM", "left")
+    lots = stages.lots
     variants = ["n_diffningreds"] if "n_diffningreds" in lots.columns else []
     return lots.select(
         "LOT_NUM",
         *variants,
         "max_batch",
-        F.col("missing"),
-        F.col("value_error"),
-        F.col("zero_material"),
-        F.col("one_batch"),
+        "missing",
+        "value_error",
+        "zero_material",
+        "one_batch",
         "EndTime",
-        F.col("has_order"),
-        F.coalesce(F.col("kept"), F.lit(False)).alias("kept"),
+        "has_order",
+        (F.col("ok") & (F.col("n_kept") > 0)).alias("kept"),
         "end_latest",
     )
 

@@ -22,8 +22,7 @@ class PlantStages:
     plant: PlantRules
     raw: DataFrame  # canonical additions with ``complete``
     groups: DataFrame  # one row per (lot, batch, material)
-    counts: DataFrame  # one row per (lot, batch)
-    materials: DataFrame  # one row per (lot, material)
+    materials: DataFrame  # one row per (lot, material), with its lot's verdicts
     lots: DataFrame  # one row per lot
     accuracy: DataFrame  # ingredient accuracy of kept lots
     clean: DataFrame  # kept records, canonical columns
@@ -32,18 +31,17 @@ class PlantStages:
 def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
                           exact_variants: bool = False) -> PlantStages:
     groups = L.addition_groups(raw)
-    counts = L.batch_counts(groups)
-    materials = L.material_groups(groups, plant)
+    materials = L.material_groups(L.with_batch_sizes(groups), plant, exact_variants=exact_variants)
     lot_orders = L.lot_orders(orders) if orders is not None else None
-    lots = L.lot_verdicts(counts, materials, plant, lot_orders, exact_variants=exact_variants)
+    context = L.lot_context(materials, plant, lot_orders, exact_variants=exact_variants)
+    lots = L.lot_verdicts(context)
     return PlantStages(
         plant=plant,
         raw=raw,
         groups=groups,
-        counts=counts,
-        materials=materials,
+        materials=context,
         lots=lots,
-        accuracy=L.accuracy(materials, lots),
+        accuracy=L.accuracy(context),
         clean=L.clean_rows(groups, lots, plant),
     )
 

@@ -195,7 +195,9 @@ def test_accuracy_plan_has_no_python_or_cartesian(spark, small):
     plan = accuracy.blend_accuracy_p2(spark, small)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "ArrowEvalPython", "BatchEvalPython"):
         assert bad not in plan
-    assert "Window" not in plan
+    # each export is scanned once: no stage of the chain is computed twice
+    assert plan.count("p2_additions.parquet") == 1
+    assert "windowspecdefinition(LOT_NUM" in plan
 
 
 def test_top_k_uses_group_limit(spark, small):
