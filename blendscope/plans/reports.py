@@ -12,14 +12,19 @@ from blendscope.plans.accuracy import plant_comparison
 from blendscope.plans.stages import p1_stages, p2_stages
 from blendscope.sinks import write_and_read_back
 
+
 def abs_dev():
     """Absolute deviation of an ingredient's share, in percentage points."""
     return F.abs(F.col("OrderDiff_inPerc"))
 
+
 # The per-ingredient chart is zoomed to deviations within +-5 points.
 MATERIAL_PANEL_VIEW = (-5.0, 5.0)
+
+
 ALL_PANEL = "(all)"
 
+
 def clean_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both plants' kept records in canonical columns, tagged by Site."""
     cols = ["LOT_NUM", "BATCH_NUM", "MaterialID", "TARGET", "ACTUAL", "TRGT_WGHT", "END_TIME"]
@@ -27,6 +32,7 @@ def clean_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     p2 = p2_stages(spark, data_dir).clean.select(F.lit("P2").alias("Site"), *cols)
     return p1.unionByName(p2)
 
+
 def abs_error_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute deviation per plant with one standard error each side.
 
@@ -35,14 +41,17 @@ def abs_error_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return mean_se(plant_comparison(spark, data_dir), ["Site"], abs_dev())
 
+
 def abs_error_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute deviation with standard error per ingredient and plant."""
     return mean_se(plant_comparison(spark, data_dir), ["MaterialID", "Site"], abs_dev())
 
+
 def abs_error_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute deviation with standard error per plant and size band."""
     return mean_se(plant_comparison(spark, data_dir), ["Site", "Size"], abs_dev(), bars=False)
 
+
 def monthly_abs_error_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trend of mean and largest absolute deviation per plant."""
     comp = plant_comparison(spark, data_dir)
@@ -50,6 +59,7 @@ def monthly_abs_error_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(abs_dev()).alias("mean_abs"), F.max(abs_dev()).alias("max_abs")
     )
 
+
 def error_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviation over time per plant with the lot's weighed pounds (the
     order-size scatter chart's table); no row is removed by the chart's zoom."""
@@ -57,21 +67,25 @@ def error_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
         "Site", "LOT_NUM", "MaterialID", "EndTime", "OrderDiff_inPerc", "ActTotalOrderWt"
     )
 
+
 def error_by_ingredient_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviation over time per plant with the ingredient's weighed pounds."""
     return plant_comparison(spark, data_dir).select(
         "Site", "LOT_NUM", "MaterialID", "EndTime", "OrderDiff_inPerc", "IngredWeight"
     )
 
+
 def size_band_table(comparison: DataFrame) -> DataFrame:
     return comparison.select("Size", "Site", "LOT_NUM", "MaterialID", "EndTime", "OrderDiff_inPerc")
 
+
 def error_by_size_band(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Deviation over time per plant in Small, Med and Large recipe-share
     bands, written one folder per band and read back."""
     table = size_band_table(plant_comparison(spark, data_dir))
     return write_and_read_back(spark, table, ["Size"], out_path, purpose="error-by-size-band")
 
+
 def material_panel_table(comparison: DataFrame, with_all: bool = False) -> DataFrame:
     panel = F.col("MaterialID").cast("string")
     panels = F.array(panel, F.lit(ALL_PANEL)) if with_all else F.array(panel)
@@ -81,6 +95,7 @@ def material_panel_table(comparison: DataFrame, with_all: bool = False) -> DataF
         "IngredWeight", F.col("OrderDiff_inPerc").between(F.lit(lo), F.lit(hi)).alias("in_view"),
     )
 
+
 def error_by_material_panel(spark: SparkSession, data_dir: str, with_all: bool = False,
                             out_path: str | None = None) -> DataFrame:
     """Deviation over time per ingredient panel, optionally with an
@@ -89,6 +104,7 @@ def error_by_material_panel(spark: SparkSession, data_dir: str, with_all: bool =
     table = material_panel_table(plant_comparison(spark, data_dir), with_all)
     return write_and_read_back(spark, table, ["panel"], out_path, purpose="error-by-material-panel")
 
+
 def material_cross_plant_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For ingredients used at both plants, how much worse P1 doses them."""
     by_mat = abs_error_by_material(spark, data_dir)
@@ -107,6 +123,7 @@ def material_cross_plant_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
 
+
 def worst_lots_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per plant, the k lots with the largest single-ingredient deviation.
 
@@ -122,6 +139,7 @@ def worst_lots_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     ranked = worst.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("Site", F.col("rank").cast("int").alias("rank"), "LOT_NUM", "MaterialID", "max_abs_dev")
 
+
 def daily_plant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and day: lots and additions logged, pounds weighed and the
     mean absolute deviation of ingredients whose lot ended that day."""
@@ -141,6 +159,7 @@ def daily_plant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_abs_dev",
     )
 
+
 def material_consumption_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pounds of each ingredient weighed per plant and month, from kept records."""
     clean = clean_by_site(spark, data_dir)
@@ -148,6 +167,7 @@ def material_consumption_monthly(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.lit(1)).alias("additions"), F.sum("ACTUAL").alias("pounds"), F.sum("TARGET").alias("target_pounds")
     )
 
+
 def addition_deviation_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dosing error of single additions (actual - target) per plant and ingredient."""
     clean = clean_by_site(spark, data_dir)
@@ -159,6 +179,7 @@ def addition_deviation_by_material(spark: SparkSession, data_dir: str) -> DataFr
         F.avg(F.when(F.col("TARGET") > 0, F.abs(e) / F.col("TARGET") * 100.0)).alias("mean_abs_pct"),
     )
 
+
 def batch_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration and size of every kept batch, first to last logged addition."""
     clean = clean_by_site(spark, data_dir)
@@ -170,6 +191,7 @@ def batch_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("Site", "LOT_NUM", "BATCH_NUM", "first_end", "last_end", seconds.alias("seconds"),
                       "additions", "pounds")
 
+
 def abs_error_site_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the plants' mean absolute deviations differ beyond noise:
     one Welch comparison row, P1 against P2."""
@@ -177,6 +199,7 @@ def abs_error_site_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return welch(plant_comparison(spark, data_dir), F.col("Site"), "P1", "P2", abs_dev())
 
+
 def lot_recipes(clean: DataFrame) -> DataFrame:
     """A lot's recipe: its batch-1 ingredient codes, ascending, joined by '-'.
 
@@ -190,6 +213,7 @@ def lot_recipes(clean: DataFrame) -> DataFrame:
         ).alias("recipe")
     )
 
+
 def abs_error_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and largest absolute deviation per plant and recipe."""
     recipes = lot_recipes(clean_by_site(spark, data_dir))
@@ -202,12 +226,14 @@ def abs_error_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("mx").alias("max_abs"),
     )
 
+
 # Allowed deviation of an ingredient's delivered share from its recipe share,
 # in percentage points, per recipe-share band. The plants specify a tolerance
 # per band without stating it in the data; these are settings to be replaced
 # by the plant's own specification.
 DEFAULT_BAND_TOLERANCE = {"Small": 0.05, "Med": 0.1, "Large": 0.5}
 
+
 def size_band_tolerance_check(spark: SparkSession, data_dir: str,
                               tolerance: dict[str, float] | None = None) -> DataFrame:
     """Flag ingredient deviations outside the tolerance of their size band.
