@@ -20,8 +20,6 @@ def abs_dev():
 
 # The per-ingredient chart is zoomed to deviations within +-5 points.
 MATERIAL_PANEL_VIEW = (-5.0, 5.0)
-
-
 ALL_PANEL = "(all)"
 
 

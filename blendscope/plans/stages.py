@@ -30,7 +30,12 @@ class PlantStages:
 
 def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
                           exact_variants: bool = False) -> PlantStages:
-    groups = L.addition_groups(raw)
+    return stages_from_groups(L.addition_groups(raw), plant, orders, exact_variants, raw=raw)
+
+
+def stages_from_groups(groups: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
+                       exact_variants: bool = False, raw: DataFrame | None = None) -> PlantStages:
+    """The stages after deduplication, from (lot, batch, material) groups."""
     materials = L.material_groups(L.with_batch_sizes(groups), plant, exact_variants=exact_variants)
     lot_orders = L.lot_orders(orders) if orders is not None else None
     context = L.lot_context(materials, plant, lot_orders, exact_variants=exact_variants)
