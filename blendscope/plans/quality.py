@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from blendscope.functions import day_of, month_of, recode_material
 from blendscope.operators import lots as L
 from blendscope.operators.plants import P2
-from blendscope.plans.stages import PlantStages, p2_stages
+from blendscope.plans.stages import PlantStages, p1_stages, p2_stages
 from blendscope.sources import read_p1_log, read_p2_additions, read_p2_orders
 from blendscope.sources.schemas import EXPORTS
 from blendscope.sources.exports import read_export, table_path
@@ -111,6 +111,30 @@ def lot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_profile_from(p2_stages(spark, data_dir, exact_variants=True)).drop("end_latest")
 
 
+def lots_without_first_batch_from(clean: DataFrame, site: str) -> DataFrame:
+    per_lot = clean.groupBy("LOT_NUM").agg(
+        F.min("BATCH_NUM").alias("first_batch"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("BATCH_NUM") == 1).alias("_batch1_rows"),
+    )
+    return per_lot.where(F.col("_batch1_rows") == 0).select(
+        F.lit(site).alias("Site"), "LOT_NUM", "first_batch", "rows"
+    )
+
+
+def lots_without_first_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots that pass cleaning but keep no row of batch 1, per plant.
+
+    The recipe share is read from batch 1, so these lots silently get no
+    deviation; ``first_batch`` is the lowest batch they kept and ``rows``
+    their kept row count. The count per lot is one aggregate over the kept
+    rows, partial per task before its shuffle.
+    """
+    p1 = lots_without_first_batch_from(p1_stages(spark, data_dir).clean, "P1")
+    p2 = lots_without_first_batch_from(p2_stages(spark, data_dir).clean, "P2")
+    return p1.unionByName(p2)
+
+
 def monthly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of newer-plant lots breaking each rule per month of the lot's
     latest logged time, to judge whether a logging fix took effect."""
