@@ -158,3 +158,18 @@ def test_merging_partial_groups_is_idempotent(spark):
     merged = L.merge_addition_groups(twice)
     cols = L.GROUP_COLUMNS
     assert sorted(map(tuple, merged.select(cols).collect())) == sorted(map(tuple, whole.select(cols).collect()))
+
+
+def test_lot_without_first_batch_is_reported(spark):
+    from blendscope.plans.quality import lots_without_first_batch_from
+
+    rows, order_weight = CASES[7][0], CASES[7][1]
+    p1 = stages_from_canonical(p1_canonical(p1_frame(spark, rows, order_weight)), P1)
+    adds, orders = p2_frames(spark, rows, order_weight)
+    p2 = stages_from_canonical(p2_canonical(adds), P2, orders=orders)
+    for stages, site in ((p1, "P1"), (p2, "P2")):
+        got = [tuple(r) for r in lots_without_first_batch_from(stages.clean, site).collect()]
+        assert got == [(site, LOT, 2, 2)]
+    # the base lot keeps batch 1, so it is not reported
+    base = stages_from_canonical(p1_canonical(p1_frame(spark, BASE, 200.0)), P1)
+    assert lots_without_first_batch_from(base.clean, "P1").count() == 0
