@@ -1,14 +1,15 @@
 """The shared stages of each plant's job, composed lazily.
 
-``plant_stages`` returns every intermediate table of one plant's cleaning
-and accuracy job. Nothing runs until a job selects from them; Spark plans
-the whole chain as one query, reusing the shuffle of the deduplicated
-additions across the branches that read it.
+``p1_stages`` and ``p2_stages`` give every intermediate table of one
+plant's cleaning and accuracy job, each built when first asked for. Nothing
+runs until a job selects from them; Spark plans the whole chain as one query,
+reusing the shuffle of the deduplicated additions across the branches that
+read it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,46 @@ from blendscope.operators.plants import P1, P2, PlantRules, p1_canonical, p2_can
 from blendscope.sources import read_p1_log, read_p2_additions, read_p2_orders
 
 
-@dataclass
 class PlantStages:
-    plant: PlantRules
-    raw: DataFrame  # canonical additions with ``complete``
-    groups: DataFrame  # one row per (lot, batch, material)
-    materials: DataFrame  # one row per (lot, material), with its lot's verdicts
-    lots: DataFrame  # one row per lot
-    accuracy: DataFrame  # ingredient accuracy of kept lots
-    clean: DataFrame  # kept records, canonical columns
+    """The stages of one plant's job, each built on first use.
+
+    A job that selects only the accuracy never builds the lot verdicts or the
+    kept records, so its plan is assembled and analysed faster; the stages
+    that are built share one chain, so Spark still plans them together.
+
+    raw       canonical additions with ``complete``
+    groups    one row per (lot, batch, material)
+    materials one row per (lot, material), with its lot's verdicts
+    lots      one row per lot
+    accuracy  ingredient accuracy of kept lots
+    clean     kept records, canonical columns
+    """
+
+    def __init__(self, plant: PlantRules, groups: DataFrame, orders: DataFrame | None = None,
+                 exact_variants: bool = False, raw: DataFrame | None = None):
+        self.plant = plant
+        self.raw = raw
+        self.groups = groups
+        self._orders = orders
+        self._exact_variants = exact_variants
+
+    @cached_property
+    def materials(self) -> DataFrame:
+        materials = L.material_groups(L.with_batch_sizes(self.groups), self.plant, exact_variants=self._exact_variants)
+        lot_orders = L.lot_orders(self._orders) if self._orders is not None else None
+        return L.lot_context(materials, self.plant, lot_orders, exact_variants=self._exact_variants)
+
+    @cached_property
+    def lots(self) -> DataFrame:
+        return L.lot_verdicts(self.materials)
+
+    @cached_property
+    def accuracy(self) -> DataFrame:
+        return L.accuracy(self.materials)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return L.clean_rows(self.groups, self.lots, self.plant)
 
 
 def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
@@ -36,19 +68,7 @@ def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame |
 def stages_from_groups(groups: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
                        exact_variants: bool = False, raw: DataFrame | None = None) -> PlantStages:
     """The stages after deduplication, from (lot, batch, material) groups."""
-    materials = L.material_groups(L.with_batch_sizes(groups), plant, exact_variants=exact_variants)
-    lot_orders = L.lot_orders(orders) if orders is not None else None
-    context = L.lot_context(materials, plant, lot_orders, exact_variants=exact_variants)
-    lots = L.lot_verdicts(context)
-    return PlantStages(
-        plant=plant,
-        raw=raw,
-        groups=groups,
-        materials=context,
-        lots=lots,
-        accuracy=L.accuracy(context),
-        clean=L.clean_rows(groups, lots, plant),
-    )
+    return PlantStages(plant, groups, orders, exact_variants, raw=raw)
 
 
 def p1_stages(spark: SparkSession, data_dir: str, exact_variants: bool = False) -> PlantStages:
