@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blendscope.functions import day_of, month_of
+from blendscope.functions import day_of, from_micro_units, micro_units, month_of, percent
+from blendscope.operators import lots as L
 from blendscope.operators.stats import mean_se
 from blendscope.plans.accuracy import plant_comparison
 from blendscope.plans.stages import p1_stages, p2_stages
@@ -250,3 +251,55 @@ def size_band_tolerance_check(spark: SparkSession, data_dir: str,
         "Site", "LOT_NUM", "MaterialID", "EndTime", "Size", "TarPercbyFirst", "OrderDiff_inPerc", "tolerance",
         excess.alias("excess"), (abs_dev() > F.col("tolerance")).alias("outside"),
     )
+
+
+def batch_deviations(kept: DataFrame, accuracy: DataFrame) -> DataFrame:
+    """Each kept addition's share of its own batch against the recipe share.
+
+    ``kept`` holds the complete, in-period additions of any lot; the join to
+    ``accuracy``, which has rows only for accepted lots, drops the rest.
+    Lot verdicts cover whole lots, so the batch totals of accepted lots are
+    the same either way, and the plan skips a separate join to the verdicts.
+
+    BatchPerc          the ingredient's weighed pounds over its batch's
+                       weighed pounds, in percent (batch totals summed exactly
+                       in micro-pounds)
+    batch_diff_inPerc  BatchPerc - TarPercbyFirst, in percentage points
+
+    The batch window holds one batch's distinct ingredients; the join to the
+    recipe shares is keyed by (lot, ingredient), so one very large lot still
+    spreads over many tasks.
+    """
+    w = Window.partitionBy("LOT_NUM", "BATCH_NUM")
+    batch = kept.select("LOT_NUM", "BATCH_NUM", "MaterialID", "ACTUAL").withColumn(
+        "_batch_wt", from_micro_units(F.sum(micro_units("ACTUAL")).over(w))
+    )
+    recipe = accuracy.select("LOT_NUM", "MaterialID", "TarPercbyFirst")
+    share = percent("ACTUAL", "_batch_wt")
+    return batch.join(recipe, ["LOT_NUM", "MaterialID"]).select(
+        "LOT_NUM", "BATCH_NUM", "MaterialID", share.alias("BatchPerc"), "TarPercbyFirst",
+        (share - F.col("TarPercbyFirst")).alias("batch_diff_inPerc"),
+    )
+
+
+def batch_accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether accuracy drifts within a lot: per plant and batch number, how
+    far the batches' own ingredient shares stray from the recipe share.
+
+    A lot can hit its recipe overall while single batches over- and
+    under-dose; a mean absolute deviation that grows with the batch number
+    points at a scale or feeder drifting over the run of a lot. Only defined
+    deviations count; ``se_abs_dev`` is one standard error of the mean
+    absolute deviation (null for a single value).
+    """
+    parts = [
+        batch_deviations(st.groups.where(L.clean_row(st.plant)), st.accuracy).withColumn("Site", F.lit(st.plant.site))
+        for st in (p1_stages(spark, data_dir), p2_stages(spark, data_dir))
+    ]
+    d = F.col("batch_diff_inPerc")
+    return parts[0].unionByName(parts[1]).groupBy("Site", "BATCH_NUM").agg(
+        F.count(d).alias("additions"),
+        F.avg(d).alias("mean_dev"),
+        F.avg(F.abs(d)).alias("mean_abs_dev"),
+        (F.stddev_samp(F.abs(d)) / F.sqrt(F.count(d))).alias("se_abs_dev"),
+    )
