@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blendscope.functions import plain_number
 from blendscope.operators import lots as L
 from blendscope.operators.plants import P2, p1_canonical, p2_canonical, p2_joined_canonical
-from blendscope.plans.stages import p1_stages, p2_stages, stages_from_canonical
+from blendscope.plans.stages import PlantStages, p1_stages, p2_stages, stages_from_canonical
 from blendscope.session import ensure_checkpoint_dir
 from blendscope.sources import read_p1_log, read_p2_additions, read_p2_orders
 from blendscope.sources.schemas import P1_CLEAN_COLUMNS, P2_CLEAN_COLUMNS
@@ -68,6 +68,17 @@ def p2_raw_joined_rows(additions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def kept_row_count(stages: PlantStages) -> DataFrame:
+    """One row, ``clean_rows``: how many records cleaning keeps.
+
+    Every (lot, material) row of the lot chain counts its kept records, so the
+    total over accepted lots equals the size of the kept-records table without
+    building it: the count reads the export once, through the lot chain only.
+    """
+    kept = stages.materials.where(F.col("ok")).agg(F.sum("n_kept").alias("n"))
+    return kept.select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("clean_rows"))
+
+
 def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant: rows in, rows kept by cleaning, and the percentage kept.
 
@@ -75,11 +86,11 @@ def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, so an addition with two order rows counts twice.
     """
     p1_raw = read_p1_log(spark, data_dir).agg(F.count(F.lit(1)).alias("raw_rows"))
-    p1_clean = p1_stages(spark, data_dir).clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-    additions = read_p2_additions(spark, data_dir)
-    orders = read_p2_orders(spark, data_dir, with_position=False)
+    p1_clean = kept_row_count(p1_stages(spark, data_dir))
+    additions = read_p2_additions(spark, data_dir).select("LOT_NUM")
+    orders = read_p2_orders(spark, data_dir, with_position=False).select("LOT_NUM")
     p2_raw = p2_raw_joined_rows(additions, orders).agg(F.sum("rows").cast("long").alias("raw_rows"))
-    p2_clean = p2_stages(spark, data_dir).clean.agg(F.count(F.lit(1)).alias("clean_rows"))
+    p2_clean = kept_row_count(p2_stages(spark, data_dir))
     p1 = p1_raw.select(F.lit("P1").alias("Site"), "raw_rows", p1_clean.scalar().alias("clean_rows"))
     p2 = p2_raw.select(F.lit("P2").alias("Site"), F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
                        p2_clean.scalar().alias("clean_rows"))
