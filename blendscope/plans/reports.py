@@ -296,8 +296,14 @@ def batch_accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_deviations(st.groups.where(L.clean_row(st.plant)), st.accuracy).withColumn("Site", F.lit(st.plant.site))
         for st in (p1_stages(spark, data_dir), p2_stages(spark, data_dir))
     ]
+    return batch_trend_from(parts[0].unionByName(parts[1]))
+
+
+def batch_trend_from(deviations: DataFrame) -> DataFrame:
+    """Summarise ``batch_deviations`` rows tagged by Site per plant and batch
+    number, with map-side partial aggregates."""
     d = F.col("batch_diff_inPerc")
-    return parts[0].unionByName(parts[1]).groupBy("Site", "BATCH_NUM").agg(
+    return deviations.groupBy("Site", "BATCH_NUM").agg(
         F.count(d).alias("additions"),
         F.avg(d).alias("mean_dev"),
         F.avg(F.abs(d)).alias("mean_abs_dev"),

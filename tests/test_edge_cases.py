@@ -173,3 +173,38 @@ def test_lot_without_first_batch_is_reported(spark):
     # the base lot keeps batch 1, so it is not reported
     base = stages_from_canonical(p1_canonical(p1_frame(spark, BASE, 200.0)), P1)
     assert lots_without_first_batch_from(base.clean, "P1").count() == 0
+
+
+def batch_trend_rows(spark, rows, order_weight):
+    from blendscope.plans.reports import batch_deviations, batch_trend_from
+
+    p1 = stages_from_canonical(p1_canonical(p1_frame(spark, rows, order_weight)), P1)
+    adds, orders = p2_frames(spark, rows, order_weight)
+    p2 = stages_from_canonical(p2_canonical(adds), P2, orders=orders)
+    parts = [
+        batch_deviations(st.groups.where(L.clean_row(st.plant)), st.accuracy).withColumn("Site", F.lit(site))
+        for st, site in ((p1, "P1"), (p2, "P2"))
+    ]
+    devs = sorted((r["Site"], r["BATCH_NUM"], r["MaterialID"], round(r["BatchPerc"], 9), round(r["batch_diff_inPerc"], 9))
+                  for r in parts[0].unionByName(parts[1]).collect())
+    trend = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                   for r in batch_trend_from(parts[0].unionByName(parts[1])).collect())
+    return devs, trend
+
+
+def test_batch_shares_against_recipe(spark):
+    # batch 1 weighs A 91 and B 9 of 100 lb, batch 2 A 93 and B 7 of 100 lb;
+    # the recipe shares are 90 and 10
+    want_devs = [(site, b, m, share, dev) for site in ("P1", "P2") for b, m, share, dev in
+                 [(1, A, 91.0, 1.0), (1, B, 9.0, -1.0), (2, A, 93.0, 3.0), (2, B, 7.0, -3.0)]]
+    want_trend = [(site, b, 2, 0.0, mad, 0.0) for site in ("P1", "P2") for b, mad in [(1, 1.0), (2, 3.0)]]
+    devs, trend = batch_trend_rows(spark, BASE, 200.0)
+    assert sorted(devs) == sorted(want_devs)
+    assert trend == sorted(want_trend)
+    # a re-sent copy of the first addition with another weight is not counted
+    devs, trend = batch_trend_rows(spark, append(BASE, 1, 5, actual=50.0), 200.0)
+    assert sorted(devs) == sorted(want_devs)
+    assert trend == sorted(want_trend)
+    # a third ingredient in batch 2 only breaks completeness: the lot is dropped
+    devs, trend = batch_trend_rows(spark, append(BASE, 4, 5, mat=999), 200.0)
+    assert devs == [] and trend == []
