@@ -207,3 +207,12 @@ def test_top_k_uses_group_limit(spark, small):
     assert df.groupBy("Site").count().where("count > 3").count() == 0
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
+
+
+def test_retention_reads_each_export_once(spark, small):
+    plan = cleaning.cleaning_retention(spark, small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    # the raw counts read no column or only the lot number; the kept counts
+    # come from the lot chain, which reads every column once
+    assert len([s for s in scans if "p1_log.parquet" in s and "RecordID" in s]) == 1
+    assert len([s for s in scans if "p2_additions.parquet" in s and "ADD_ID" in s]) == 1
