@@ -10,17 +10,15 @@ trie; it is walked depth first, and words that share a prefix share its tokens.
 from __future__ import annotations
 
 import json
-import sys
 import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blendscope.llm.texts import text_blocks
+from blendscope.llm.texts import text_function
 
 #: Encoded words that a Python worker remembers between batches.
 REMEMBERED_WORDS = 300_000
@@ -34,9 +32,9 @@ def byte_symbols() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Encodes words and texts; one per worker and tokenizer file."""
+    """Encodes and decodes texts; one per task."""
 
-    def __init__(self, tokenizer_file: str | None, content: str) -> None:
+    def __init__(self, content: str) -> None:
         spec = json.loads(content)
         model, self.suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         vocab: dict[str, int] = model["vocab"]
@@ -53,47 +51,48 @@ class WordEncoder:
             raw = bytes(symbols[c] for c in (s[: -len(self.suffix)] if ends else s))
             (self.final if ends else self.inner)[raw] = i
             self.spelled[i] = raw, ends
-        self.longest = max(len(raw) for raw, _ in self.spelled.values())
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.fitting: dict[tuple[int | None, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        for table in (self.inner, self.final):  # the ends of tokens, so that a search knows when to stop
+            table |= {raw[i:]: -1 for raw in table for i in range(1, len(raw)) if raw[i:] not in table}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.merges = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.parts = {vocab[a + b]: (vocab[a], vocab[b]) for a, b in reversed(pairs)}
+        self.made = {i: self.merges.get(self.parts.get(i), -1) for i in vocab.values()}
+        self.special_ids = {s: i.to_bytes(4, "little") for s, i in self.special.items()}
+        self.known: dict[str, bytes] = dict(self.special_ids)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.content, self.symbols = content, symbols
+        self.content, self.symbols, self.library = content, symbols, None
+        self.assigned: set[str] = set()
 
-    def _merged(self, ids: list[int]) -> list[int]:
-        """Merge neighbours by the lowest rank, leftmost first, until none merge."""
-        while len(ids) > 1:
-            found = [(self.merges[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
-            if not found:
-                break
-            (_, token), i = min(found, key=lambda x: (x[0][0], x[1]))
-            ids[i : i + 2] = [token]
-        return ids
-
-    def _symbols(self, token: int | None) -> list[int]:
-        if token is None:
-            return []
-        raw, ends = self.spelled[token]
-        ids = [self.inner[raw[i : i + 1]] for i in range(len(raw))]
-        return [*ids[:-1], self.final[raw[-1:]]] if ends else ids
-
-    def _fits(self, before: int | None, token: int) -> bool:
-        """Whether the two tokens stay as they are when their symbols are merged anew."""
-        key = before, token
-        if key not in self.fitting:
-            if len(self.fitting) >= 1_000_000:
-                self.fitting.clear()
-            want = [token] if before is None else [before, token]
-            self.fitting[key] = self._merged(self._symbols(before) + self._symbols(token)) == want
-        return self.fitting[key]
+    def _fits(self, before: int, token: int) -> bool:
+        """Whether the two tokens stay apart when their symbols are merged anew.
+
+        Their own merges are undone, latest first. If what then meets at the border
+        has a merge that comes before the one undone last, the tokens don't stay. Of
+        two merges of one rank the left one comes first.
+        """
+        limit = float("inf")
+        while True:
+            if self.merges.get((before, token), limit) < limit:
+                return False
+            if self.made[before] > self.made[token]:
+                limit, before = self.made[before], self.parts[before][1]
+            elif self.made[token] >= 0:
+                limit, token = self.made[token] + 0.5, self.parts[token][0]
+            else:
+                return True
 
     def _last_token(self, word: bytes, end: int, last: list[int | None], table: dict[bytes, int]) -> int:
         """The last token of the encoding of ``word[:end]``."""
-        for start in range(max(0, end - self.longest), end):
+        found = []
+        for start in range(end - 1, -1, -1):
             token = table.get(word[start:end])
-            if token is not None and self._fits(last[start], token):
+            if token is None:
+                break
+            if token >= 0:
+                found.append((start, token))
+        for start, token in reversed(found):
+            if not start or self._fits(last[start], token):
                 return token
         raise ValueError(f"the vocabulary lacks a symbol of {word[:end]!r}")
 
@@ -126,52 +125,70 @@ class WordEncoder:
     def _split(self, text: str) -> list[str]:
         """The words of a text without special tokens, normalised as the file says."""
         if not text.isascii():
-            if newer_characters().search(text):
-                return self._split_by_library(text)
+            if not self.assigned.issuperset(text):
+                new = set(text) - self.assigned
+                if any(unicodedata.category(c) == "Cn" for c in new):
+                    return self._split_by_library(text)
+                self.assigned |= new
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.words.findall(text.lower())
 
     def _split_by_library(self, text: str) -> list[str]:
         """As ``_split``, for characters that this Python's Unicode tables don't have yet."""
-        from tokenizers import Tokenizer
+        if self.library is None:
+            from tokenizers import Tokenizer
 
-        t = Tokenizer.from_str(self.content)
-        pieces = t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(text))
+            self.library = Tokenizer.from_str(self.content)
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [bytes(self.symbols[c] for c in piece).decode() for piece, _ in pieces]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+    def _pieces(self, text: str) -> list[str]:
+        """The text's words and special tokens, in order."""
         out, at = [], 0
         for found in self.specials.finditer(text):
-            out += [self._encode_plain(text[at : found.start()]), self.special[found[0]].to_bytes(4, "little")]
+            out += [*self._split(text[at : found.start()]), found[0]]
             at = found.end()
-        return b"".join([*out, self._encode_plain(text[at:])])
+        return out + self._split(text[at:])
 
-    def _encode_plain(self, text: str) -> bytes:
-        words = self._split(text)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers.
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of these texts that aren't known yet, all in one trie."""
+        The words that aren't known yet are encoded first, all in one trie.
+        """
+        pieces = [self._pieces(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new: set[str] = set()
-        for text in texts:
-            for part in self.specials.split(text):
-                new.update(self._split(part))
-        new.difference_update(self.known)
+            self.known = dict(self.special_ids)
+        new = set().union(*pieces).difference(self.known)
         encoded = self.encode_words([w.encode() for w in new])
         self.known.update((w.decode(), np.array(ids, "<u4").tobytes()) for w, ids in encoded.items())
+        return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
+
+    def decode(self, ids: bytes) -> str:
+        """The tokens' strings, special ones too, with a space between them."""
+        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(1)
-def newer_characters() -> regex.Pattern:
-    """Matches code points that have no category in this Python's Unicode tables."""
-    odd = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
-    cuts = [0, *(i for i in range(1, len(odd)) if odd[i] != odd[i - 1] + 1), len(odd)]
-    return regex.compile("[" + "".join(f"\\U{odd[a]:08x}-\\U{odd[b - 1]:08x}" for a, b in zip(cuts, cuts[1:])) + "]")
+def encoder_of(tokenizer: str) -> WordEncoder:
+    """The encoder, which a Python worker keeps from task to task."""
+    return WordEncoder(tokenizer)
+
+
+def encoded(text: str | Column, tokenizer: str) -> Column:
+    """The ids of a whole text, and the text decoded from them.
+
+    ``tokenizer`` is the content of a tokenizer file with a word-end suffix. Returns
+    a struct of ``ids`` (little-endian unsigned 32-bit integers), ``n_tokens`` and
+    ``decoded``. A null is an empty text and has no ids.
+    """
+
+    def start():
+        encoder = encoder_of(tokenizer)
+
+        def rows(texts: list[bytes]) -> list[tuple]:
+            ids = encoder.encode([t.decode() for t in texts])
+            return [(i, len(i) // 4, encoder.decode(i)) for i in ids]
 
+        return rows
 
-@lru_cache(2)
-def encoder_of(content: str) -> WordEncoder:
-    return WordEncoder(None, content)
+    return text_function(start, {"ids": "binary", "n_tokens": "long", "decoded": "string"})(text)

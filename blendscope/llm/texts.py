@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+#: Column types that text functions return.
+ARROW_TYPES = {
+    "long": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "array<long>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
+}
+
 #: Bytes of text that are taken apart into words at a time, which bounds a worker's memory.
 BLOCK_BYTES = 4 << 20
 
@@ -62,3 +77,60 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
             return out
         power = joined(power[:-size], power[size:])
         size *= 2
+
+
+def text_function(start: Callable[[], Callable[[list[bytes]], list[tuple]]], fields: dict[str, str]) -> Callable[..., Column]:
+    """A function from a text column to a struct column with these fields.
+
+    ``start`` runs once in every task. What it returns takes a list of texts and
+    returns a tuple of the fields' values for each. Spark takes the function for a
+    non-deterministic one, or it would run again for a filter on its result.
+    """
+    types = [ARROW_TYPES[t] for t in fields.values()]
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of_block = start()
+        for column in columns:
+            rows = [row for block in text_blocks(column) for row in of_block(block)]
+            values = list(zip(*rows)) or [()] * len(types)
+            yield pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(values, types)], list(fields))
+
+    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "struct<" + ", ".join(f"{k}: {t}" for k, t in fields.items()).replace("long", "bigint") + ">").asNondeterministic()
+
+
+def word_counts(texts: list[list[bytes]]) -> np.ndarray:
+    """Where each text's words start among the words of all of them, and where the last ends."""
+    return np.cumsum([0, *map(len, texts)])
+
+
+def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, which lie between its start and the next."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[starts])
+
+
+def without_runs(text: Column | str, runs: Column | str, word: re.Pattern[bytes]) -> Column:
+    """The text without some runs of words, given as an array of their bounds.
+
+    All between a run's first and last word goes; the rest of the text, and texts
+    without runs, stay as they are.
+    """
+
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        out = []
+        for text, bounds in zip(texts.to_pylist(), runs.to_pylist()):
+            if bounds:
+                raw = text.encode()
+                words = [m.span() for m in word.finditer(raw)]
+                edges = [0, *(x for a, b in zip(bounds[::2], bounds[1::2]) for x in (words[a][0], words[b - 1][1])), len(raw)]
+                text = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    cut.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.Array}
+    return F.arrow_udf(cut, "string")(text, runs)
+
+
+def run_bounds(marked: np.ndarray) -> np.ndarray:
+    """Where each run of true values starts and ends."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False))
