@@ -118,8 +118,8 @@ def kernel_density(values: DataFrame, group: str, value: str, bandwidth: float =
     def grid_x(i: Column) -> Column:
         return F.when(i == F.lit(last), hi).otherwise(lo + i.cast("double") * step)
 
-    first_i = F.when(step > 0, F.greatest(F.lit(0), F.ceil((F.col("_x") - c - lo) / step).cast("int"))).otherwise(0)
-    last_i = F.when(step > 0, F.least(F.lit(last), F.floor((F.col("_x") + c - lo) / step).cast("int"))).otherwise(last)
+    first_i = F.when(step > 0, F.ceil(F.greatest(F.lit(0.0), (F.col("_x") - c - lo) / step)).cast("int")).otherwise(0)
+    last_i = F.when(step > 0, F.floor(F.least(F.lit(float(last)), (F.col("_x") + c - lo) / step)).cast("int")).otherwise(last)
     spread = v.select("_g", "_x", F.explode(F.sequence(first_i, last_i)).alias("_i"))
     z = (grid_x(F.col("_i")) - F.col("_x")) / F.lit(bandwidth)
     sums = spread.groupBy("_g", "_i").agg(F.sum(F.exp(F.lit(-0.5) * z * z)).alias("_k"))
@@ -143,13 +143,13 @@ def kernel_density(values: DataFrame, group: str, value: str, bandwidth: float =
     return out
 
 
-def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], value: str, sigmas: float = 3.0,
-                   max_rounds: int = 1000) -> DataFrame:
+def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Control limits m +- sigmas * s per group, trimmed until stable.
 
     Each round computes mean m and sample deviation s of the group's
     remaining values and drops those outside [m - sigmas*s, m + sigmas*s];
     a group stops when a round drops nothing or fewer than two values remain.
+    Equal values have exactly that value as mean and no deviation.
     Output per group: center, lower, upper of its last round, n_kept,
     n_total and rounds.
 
@@ -163,8 +163,11 @@ def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], valu
     k = F.lit(sigmas)
 
     def moments(df: DataFrame) -> DataFrame:
+        equal = F.min("_v") == F.max("_v")
         return df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_m"), F.stddev_samp("_v").alias("_s")
+            F.count(F.lit(1)).alias("_n"),
+            F.when(equal, F.min("_v")).otherwise(F.avg("_v")).alias("_m"),
+            F.when(equal & (F.count(F.lit(1)) > 1), 0.0).otherwise(F.stddev_samp("_v")).alias("_s"),
         )
 
     first = moments(vals)
@@ -180,10 +183,7 @@ def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], valu
         F.col("_s").isNull().alias("done"),
         F.col("_n").alias("n_kept"),
     ).checkpoint()
-    for _ in range(max_rounds):
-        active = state.where(~F.col("done"))
-        if active.limit(1).count() == 0:
-            break
+    while not (active := state.where(~F.col("done"))).isEmpty():
         inside = vals.join(active.select(*keys, "lo", "hi"), keys).where(
             (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
         )

@@ -109,7 +109,7 @@ def retention_message(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_p2_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
+def clean_p2_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the newer plant's cleaning on its own output until a round
     removes nothing.
 
@@ -123,7 +123,7 @@ def clean_p2_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 1
     current = p2_stages(spark, data_dir).clean.select(L.GROUP_COLUMNS[:8]).checkpoint()
     before = current.count()
     rounds = 1
-    while rounds < max_rounds:
+    while True:
         raw = current.select(
             F.lit("P2").alias("Site"),
             "record_id",

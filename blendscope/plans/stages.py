@@ -2,9 +2,8 @@
 
 ``p1_stages`` and ``p2_stages`` give every intermediate table of one
 plant's cleaning and accuracy job, each built when first asked for. Nothing
-runs until a job selects from them; Spark plans the whole chain as one query,
-reusing the shuffle of the deduplicated additions across the branches that
-read it.
+runs until a job selects from them. The additions are shuffled once, by lot: every
+later group and window lies within a lot, and a lot holds few rows.
 """
 
 from __future__ import annotations
@@ -62,7 +61,7 @@ class PlantStages:
 
 def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
                           exact_variants: bool = False) -> PlantStages:
-    return stages_from_groups(L.addition_groups(raw), plant, orders, exact_variants, raw=raw)
+    return stages_from_groups(L.addition_groups(raw.repartition("LOT_NUM")), plant, orders, exact_variants, raw=raw)
 
 
 def stages_from_groups(groups: DataFrame, plant: PlantRules, orders: DataFrame | None = None,

@@ -48,7 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a shared folder reachable by every executor"
         )
     folder = tempfile.mkdtemp(prefix="blendscope-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -11,10 +11,13 @@ def write_report(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` to ``path`` partitioned by ``partition_by``.
 
     A rerun replaces the folder's whole content (static overwrite), so a
-    facet value that disappeared leaves no stale folder behind.
+    facet value that disappeared leaves no stale folder behind. Rows are brought
+    together by facet first, large facets in several tasks, so the number of files
+    follows the size of the data.
     """
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(path)

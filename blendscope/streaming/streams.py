@@ -14,7 +14,7 @@ later than the watermark allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendscope.functions import time_from_parts
@@ -54,7 +54,7 @@ def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None)
 
 
 def accuracy_stream_p2(spark: SparkSession, additions_path: str, orders: DataFrame, state: str,
-                       files_per_batch: int | None = 1) -> LotTables:
+                       files_per_batch: int | None = None) -> LotTables:
     """Stream the newer plant's additions into its incremental tables, with
     the orders as a static table; returns the tables' handle."""
     tables = p2_tables(spark, state, static_orders=orders)
@@ -63,7 +63,7 @@ def accuracy_stream_p2(spark: SparkSession, additions_path: str, orders: DataFra
     return tables
 
 
-def accuracy_stream_p1(spark: SparkSession, log_path: str, state: str, files_per_batch: int | None = 1) -> LotTables:
+def accuracy_stream_p1(spark: SparkSession, log_path: str, state: str, files_per_batch: int | None = None) -> LotTables:
     """Stream the older plant's logger export into its incremental tables."""
     tables = p1_tables(spark, state)
     _run(_stream(spark, log_path, schemas.P1_LOG, files_per_batch), tables, f"{state}/_stream", files_per_batch)
@@ -104,11 +104,16 @@ HOURLY_LATENESS = "6 hours"
 
 def hourly_additions(p1_stream: DataFrame, p2_stream: DataFrame, lateness: str = HOURLY_LATENESS) -> DataFrame:
     """Hourly addition counts per plant over both streams, each hour emitted
-    once the event-time watermark passes its end."""
-    p1 = p1_stream.select(F.lit("P1").alias("Site"), time_from_parts("End").alias("END_TIME"))
-    p2 = p2_stream.select(F.lit("P2").alias("Site"), F.col("END_TIME"))
-    both = p1.unionByName(p2).where(F.col("END_TIME").isNotNull())
-    both = both.withColumn("event_time", F.col("END_TIME").cast("timestamp")).withWatermark("event_time", lateness)
+    once the event-time watermark passes its end.
+
+    Each stream has its own watermark, and the slower one decides, so the plant
+    whose export is further ahead doesn't make the other's rows late."""
+
+    def timed(stream: DataFrame, site: str, end: Column) -> DataFrame:
+        rows = stream.select(F.lit(site).alias("Site"), end.cast("timestamp").alias("event_time"))
+        return rows.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+
+    both = timed(p1_stream, "P1", time_from_parts("End")).unionByName(timed(p2_stream, "P2", F.col("END_TIME")))
     counts = both.groupBy("Site", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("additions"))
     return counts.select(
         "Site",
@@ -125,8 +130,8 @@ def stream_hourly_additions_watermarked(spark: SparkSession, data_dir: str, out:
     finalised hours written so far. Hours still open when the input ends stay
     in the stream's state until later data moves the watermark."""
     out = out or fresh_folder(spark, "hourly-additions")
-    p1 = _stream(spark, table_path(data_dir, "p1_log"), schemas.P1_LOG, 1)
-    p2 = _stream(spark, table_path(data_dir, "p2_additions"), schemas.P2_ADDITIONS, 1)
+    p1 = _stream(spark, table_path(data_dir, "p1_log"), schemas.P1_LOG, None)
+    p2 = _stream(spark, table_path(data_dir, "p2_additions"), schemas.P2_ADDITIONS, None)
     query = (
         hourly_additions(p1, p2, lateness)
         .writeStream.outputMode("append")

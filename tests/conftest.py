@@ -28,7 +28,6 @@ def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="blendscope-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="blendscope-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder + "/rdd")
     yield session
 
