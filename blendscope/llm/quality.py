@@ -89,7 +89,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rows = training_rows(documents, labels, "quality", fold("doc_id", 5) != 0)
     model = rows.repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(fit, "weights binary").first()
-    shared = documents.sparkSession.sparkContext.broadcast(model["weights"])
+    shared = documents.sparkSession.sparkContext.broadcast(model["weights"] if model else bytes(4 * ((1 << BITS) + 1)))
 
     def start():
         weights = np.frombuffer(shared.value, np.float32)
