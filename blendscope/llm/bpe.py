@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from blendscope.llm.texts import text_function
 
-#: Encoded words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 300_000
+#: Encoded words that a task remembers.
+REMEMBERED_WORDS = 250_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -168,12 +167,6 @@ class WordEncoder:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(1)
-def encoder_of(tokenizer: str) -> WordEncoder:
-    """The encoder, which a Python worker keeps from task to task."""
-    return WordEncoder(tokenizer)
-
-
 def encoded(text: str | Column, tokenizer: str) -> Column:
     """The ids of a whole text, and the text decoded from them.
 
@@ -183,7 +176,7 @@ def encoded(text: str | Column, tokenizer: str) -> Column:
     """
 
     def start():
-        encoder = encoder_of(tokenizer)
+        encoder = WordEncoder(tokenizer)
 
         def rows(texts: list[bytes]) -> list[tuple]:
             ids = encoder.encode([t.decode() for t in texts])

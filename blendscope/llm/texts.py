@@ -24,7 +24,7 @@ ARROW_TYPES = {
 }
 
 #: Bytes of text that are taken apart into words at a time, which bounds a worker's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -93,7 +93,11 @@ def text_function(start: Callable[[], Callable[[list[bytes]], list[tuple]]], fie
         for column in columns:
             rows = [row for block in text_blocks(column) for row in of_block(block)]
             values = list(zip(*rows)) or [()] * len(types)
+            del rows
             yield pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(values, types)], list(fields))
+            del values, column
+        del of_block
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "struct<" + ", ".join(f"{k}: {t}" for k, t in fields.items()).replace("long", "bigint") + ">").asNondeterministic()
