@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blendscope.llm.texts import text_function
 
 #: Encoded words that a task remembers.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -155,9 +155,10 @@ class WordEncoder:
         The words that aren't known yet are encoded first, all in one trie.
         """
         pieces = [self._pieces(text) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = dict(self.special_ids)
-        new = set().union(*pieces).difference(self.known)
+        words = set().union(*pieces)
+        if len(self.known) > REMEMBERED_WORDS:  # words that these texts have too are likely to come again
+            self.known = self.special_ids | {w: self.known[w] for w in words if w in self.known}
+        new = words.difference(self.known)
         encoded = self.encode_words([w.encode() for w in new])
         self.known.update((w.decode(), np.array(ids, "<u4").tobytes()) for w, ids in encoded.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
@@ -167,12 +168,12 @@ class WordEncoder:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encoded(text: str | Column, tokenizer: str) -> Column:
-    """The ids of a whole text, and the text decoded from them.
+def encoded(text: str | Column, tokenizer: str, decode: bool = False) -> Column:
+    """The ids of a whole text and, if asked for, the text decoded from them.
 
     ``tokenizer`` is the content of a tokenizer file with a word-end suffix. Returns
     a struct of ``ids`` (little-endian unsigned 32-bit integers), ``n_tokens`` and
-    ``decoded``. A null is an empty text and has no ids.
+    perhaps ``decoded``. A null is an empty text and has no ids.
     """
 
     def start():
@@ -180,8 +181,9 @@ def encoded(text: str | Column, tokenizer: str) -> Column:
 
         def rows(texts: list[bytes]) -> list[tuple]:
             ids = encoder.encode([t.decode() for t in texts])
-            return [(i, len(i) // 4, encoder.decode(i)) for i in ids]
+            return [(i, len(i) // 4, encoder.decode(i)) if decode else (i, len(i) // 4) for i in ids]
 
         return rows
 
-    return text_function(start, {"ids": "binary", "n_tokens": "long", "decoded": "string"})(text)
+    fields = {"ids": "binary", "n_tokens": "long"} | ({"decoded": "string"} if decode else {})
+    return text_function(start, fields)(text)

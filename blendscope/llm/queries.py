@@ -28,7 +28,7 @@ def tokenizer(folder: str | None = None) -> str:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's token ids and of the text decoded from them."""
-    rows = read(spark, data_dir, "documents").select("doc_id", bpe.encoded("text", tokenizer()).alias("r"))
+    rows = read(spark, data_dir, "documents").select("doc_id", bpe.encoded("text", tokenizer(), decode=True).alias("r"))
     return rows.select("doc_id", "r.n_tokens", F.sha2("r.ids", 256).alias("ids_sha256"), F.sha2("r.decoded", 256).alias("decoded_sha256"))
 
 

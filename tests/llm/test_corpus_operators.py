@@ -240,7 +240,7 @@ def test_encoding_matches_the_tokenizers_library(spark, documents, texts):
     library = Tokenizer.from_str(content)
     extra = [(200, "It's <|endoftext|> ΟΔΟΣ ﬁ ẞ 12a"), (201, "\U0001fae8 é \x1c\x85x"), (202, "q" * 5000)]
     rows = [(i, t) for i, t, _ in texts] + extra
-    found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", bpe.encoded("text", content).alias("r")).select("doc_id", "r.ids", "r.decoded")
+    found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", bpe.encoded("text", content, decode=True).alias("r")).select("doc_id", "r.ids", "r.decoded")
     want = []
     for i, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
