@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendscope.llm import bpe, decontamination, language_model, quality, rules, sharding, simhash, substrings, toxicity
+from blendscope.llm.texts import small_batches
 from blendscope.session import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of texts, ready for Python workers."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,11 +26,24 @@ ARROW_TYPES = {
 #: Bytes of text that are taken apart into words at a time, which bounds a worker's memory.
 BLOCK_BYTES = 2 << 20
 
+#: Spark's setting for the bytes sent to a Python worker at a time, and what texts do well with.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in small batches, unless the session has a limit of its own.
+
+    Spark's default of 64 MB is held several times over on both sides of each running task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """The column's texts as UTF-8 bytes, in order, in lists of about ``limit`` bytes.
 

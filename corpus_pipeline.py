@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendscope.llm import bpe, decontamination, queries, rules, simhash, substrings
-from blendscope.llm.texts import without_runs
+from blendscope.llm.texts import small_batches, without_runs
 from blendscope.session import fresh_folder
 
 
@@ -25,17 +25,20 @@ def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop poor lines, and documents that the quality rules reject."""
+    small_batches(spark)
     judged = docs.withColumn("_judged", rules.judge("text")).filter("_judged.kept")
     return with_text(judged, "_judged.cleaned", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of all texts."""
+    small_batches(spark)
     found = substrings.find_repeats(docs).withColumn("_cut", without_runs("text", "repeats", substrings.WORD))
     return with_text(found, "_cut", docs.columns)
 
@@ -48,6 +51,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each text, as little-endian unsigned 32-bit integers."""
+    small_batches(spark)
     return docs.select("doc_id", bpe.encoded("text", queries.tokenizer()).alias("r")).select("doc_id", "r.n_tokens", "r.ids")
 
 
