@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from itertools import chain, repeat
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendscope.llm.texts import text_function, window_hashes, word_counts
+from blendscope.llm.texts import run_edges, text_function, window_hashes, word_counts
 
 WINDOW = 10
 #: Bytes of test items whose windows are held at a time. Larger sets of items are
@@ -54,7 +54,7 @@ class ItemWindows:
         return window_hashes(ids, n) >> np.uint64(64 - _FILTER_BITS)
 
     def find(self, texts: list[bytes]) -> list[tuple]:
-        """For each text: the number of words, the bounds of its runs of hit words, and the items hit."""
+        """For each text: the number of words, the runs of hit words as bounds and as spans, and the items hit."""
         words = [[*words_of(t), b""] for t in texts]  # the empty word keeps windows within a text
         starts = word_counts(words)
         ids = np.fromiter(map(self.vocabulary.get, chain.from_iterable(words), repeat(0)), np.uint64, starts[-1])
@@ -67,10 +67,14 @@ class ItemWindows:
                     hit_items[np.searchsorted(starts, i, "right") - 1] |= items
         bounds = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))  # the start and end of each run
         at = np.searchsorted(bounds, starts)
-        return [
-            (len(w) - 1, (bounds[a:b] - s).tolist(), sorted(items))
-            for w, s, a, b, items in zip(words, starts, at, at[1:], hit_items)
-        ]
+        runs = [(bounds[a:b] - s).tolist() for s, a, b in zip(starts, at, at[1:])]
+        return [(len(w) - 1, own, spans_of(text, own), sorted(items)) for text, w, own, items in zip(texts, words, runs, hit_items)]
+
+
+def spans_of(text: bytes, runs: list[int]) -> list[int]:
+    """The places in the text, in characters, where runs of words start and end."""
+    edges = run_edges(text, runs, WORD) if runs else []
+    return list(accumulate(len(text[a:b].decode()) for a, b in zip([0, *edges], edges)))
 
 
 def item_blocks(items: DataFrame) -> int:
@@ -79,19 +83,19 @@ def item_blocks(items: DataFrame) -> int:
 
 
 def find_items(texts: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Adds ``hits`` to ``texts``: a struct of n_words, n_hit, runs and items.
+    """Adds ``hits`` to ``texts``: a struct of n_words, n_hit, runs, spans and items.
 
     ``texts`` has a ``text`` column, ``items`` has item_id and text. A word is hit if a
     window of an item covers it; an item of fewer words than ``width`` is one window.
-    ``runs`` holds the bounds of the runs of hit words, ``items`` the sorted ids. Null or
-    empty texts and items have no words and no hits. Items that repeat an id count once.
+    ``runs`` holds the bounds of the runs of hit words, ``spans`` the same as places in the
+    text, counted in characters, and ``items`` the sorted ids. Null or empty texts and items have no words and no hits. Items that repeat an id count once.
     """
     blocks, found = item_blocks(items), []
     for k in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
         rows = own.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))).collect()
         windows = texts.sparkSession.sparkContext.broadcast(ItemWindows([(i, t.encode()) for i, t in rows], width))
-        found.append(text_function(lambda w=windows: w.value.find, {"n_words": "long", "runs": "array<long>", "items": "array<string>"}))
+        found.append(text_function(lambda w=windows: w.value.find, {"n_words": "long", "runs": "array<long>", "spans": "array<long>", "items": "array<string>"}))
     names = [f"_found_{k}" for k in range(blocks)]
     marked = texts.select("*", *(f("text").alias(n) for f, n in zip(found, names)))
     runs = merged_runs([F.col(n)["runs"] for n in names])
@@ -99,6 +103,7 @@ def find_items(texts: DataFrame, items: DataFrame, width: int = WINDOW) -> DataF
         F.col(names[0])["n_words"].alias("n_words"),
         covered(runs).alias("n_hit"),
         runs.alias("runs"),
+        merged_runs([F.col(n)["spans"] for n in names]).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["items"] for n in names))))).alias("items"),
     )
     return marked.select(*(marked[c] for c in texts.columns), hits.alias("hits"))
@@ -117,6 +122,15 @@ def merged_runs(runs: list[Column]) -> Column:
     return F.aggregate(F.array_sort(F.filter(spans, lambda x: F.size(x) == 2)), F.array().cast("array<bigint>"), join)
 
 
+def without_spans(text: Column | str, spans: Column | str) -> Column:
+    """The text without what lies in the spans; the rest, and a null text, stay as they are."""
+    text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
+    edges = F.concat(F.array(F.lit(0).cast("long")), spans, F.array(F.length(text).cast("long")))
+    piece = lambda i: F.substring(text, (edges[i] + 1).cast("int"), (edges[i + 1] - edges[i]).cast("int"))
+    pieces = F.transform(F.sequence(F.lit(0), F.size(spans), F.lit(2)), piece)
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
 def covered(runs: Column) -> Column:
     """The number of words in runs: ends less starts."""
     return F.aggregate(F.transform(runs, lambda x, i: F.when(i % 2 == 1, x).otherwise(-x)), F.lit(0).cast("long"), lambda a, b: a + b)

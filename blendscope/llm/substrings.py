@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendscope.llm.texts import run_bounds, text_blocks, window_hashes, word_counts, word_hashes
+from blendscope.llm.texts import run_bounds, run_edges, text_blocks, window_hashes, word_counts, word_hashes
 from blendscope.session import ensure_checkpoint_dir
 
 WIDTH = 35
@@ -139,49 +139,61 @@ def repeated_in_large(leaves: DataFrame) -> DataFrame:
     return each.join(nodes, ["prefix", "window"]).select("row", "start", F.lit(1).cast("long").alias("windows"))
 
 
-def runs_of(places: Column | str, width: int) -> Column:
+def runs_of(places: list[dict] | None, width: int) -> list[int]:
     """The bounds of the runs of words that repeated windows cover."""
-
-    def run(column: pa.Array) -> pa.Array:
-        out = []
-        for places in column.to_pylist():
-            if not places:
-                out.append([])
-                continue
-            starts = np.array([(p["start"], p["windows"]) for p in places], np.int64)
-            edges = np.zeros(starts[:, 0].max() + 64 + width + 1, np.int64)
-            for i in range(64):
-                at = starts[(starts[:, 1] >> i) & 1 == 1, 0] + i
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + width, -1)
-            out.append(run_bounds(np.cumsum(edges) > 0))
-        return pa.array(out, pa.list_(pa.int64()))
-
-    run.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "array<bigint>")(places)
+    if not places:
+        return []
+    starts = np.array([(p["start"], p["windows"]) for p in places], np.int64)
+    edges = np.zeros(starts[:, 0].max() + 64 + width + 1, np.int64)
+    for i in range(64):
+        at = starts[(starts[:, 1] >> i) & 1 == 1, 0] + i
+        np.add.at(edges, at, 1)
+        np.add.at(edges, at + width, -1)
+    return run_bounds(np.cumsum(edges) > 0).tolist()
 
 
 def find_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Adds ``repeats``: the bounds of the runs of words that repeated windows cover.
+    """Adds ``repeats``: where repeated windows start, as ``repeated_windows`` gives it.
 
     A window is ``width`` words of one text; it is repeated if the same words also start
     anywhere else, in the same text too. Rows are told apart by doc_id and text; rows equal
-    in both repeat each other and get the same runs. Null and short texts have none.
+    in both repeat each other and get the same windows. Without any, as in null and short
+    texts, ``repeats`` is null.
     """
     keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     found = repeated_windows(keyed.select(F.col("_row").alias("row"), "text"), width)
-    places = found.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
-    runs = places.select(F.col("row").alias("_row"), runs_of("places", width).alias("repeats"))
-    return keyed.join(runs, "_row", "left").drop("_row").withColumn("repeats", F.coalesce("repeats", F.array().cast("array<bigint>")))
+    places = found.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+    return keyed.join(places, "_row", "left").drop("_row")
+
+
+def without_repeats(text: Column | str, repeats: Column | str, width: int = WIDTH) -> Column:
+    """The text without the words in repeated windows and what lies between them.
+
+    The rest of the text, and texts without repeats, stay as they are.
+    """
+
+    def run(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        out = []
+        for text, places in zip(texts, repeats):
+            text = text.as_py()
+            if places.is_valid:
+                raw = text.encode()
+                edges = [0, *run_edges(raw, runs_of(places.as_py(), width), WORD), len(raw)]
+                text = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    run.__annotations__ = {"texts": pa.Array, "repeats": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "string")(text, repeats)
 
 
-def kept_words(text: Column | str, runs: Column | str) -> Column:
-    """A struct of ``n_words``, ``n_removed`` and ``kept``: the words outside the runs, with a space between them."""
+def kept_words(text: Column | str, repeats: Column | str, width: int = WIDTH) -> Column:
+    """A struct of ``n_words``, ``n_removed`` and ``kept``: the words outside repeated windows, with a space between them."""
 
-    def run(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def run(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
-        for text, bounds in zip(texts.to_pylist(), runs.to_pylist()):
-            words = (text or "").encode().split()
+        for text, places in zip(texts, repeats):
+            words, bounds = (text.as_py() or "").encode().split(), runs_of(places.as_py(), width)
             counts.append(len(words))
             for a, b in zip(bounds[-2::-2], bounds[::-2]):
                 del words[a:b]
@@ -189,8 +201,8 @@ def kept_words(text: Column | str, runs: Column | str) -> Column:
             kept.append(b" ".join(words).decode())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
-    run.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "struct<n_words: bigint, n_removed: bigint, kept: string>")(text, runs)
+    run.__annotations__ = {"texts": pa.Array, "repeats": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "struct<n_words: bigint, n_removed: bigint, kept: string>")(text, repeats)
 
 
 def repeat_digests(documents: DataFrame) -> DataFrame:

@@ -126,26 +126,10 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values)))[starts])
 
 
-def without_runs(text: Column | str, runs: Column | str, word: re.Pattern[bytes]) -> Column:
-    """The text without some runs of words, given as an array of their bounds.
-
-    All between a run's first and last word goes; the rest of the text, and texts
-    without runs, stay as they are.
-    """
-
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out = []
-        for text, bounds in zip(texts.to_pylist(), runs.to_pylist()):
-            if bounds:
-                raw = text.encode()
-                words = [m.span() for m in word.finditer(raw)]
-                edges = [0, *(x for a, b in zip(bounds[::2], bounds[1::2]) for x in (words[a][0], words[b - 1][1])), len(raw)]
-                text = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    cut.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.Array}
-    return F.arrow_udf(cut, "string")(text, runs)
+def run_edges(text: bytes, bounds: list[int], word: re.Pattern[bytes]) -> list[int]:
+    """Where runs of words, given by their bounds, start and end in the text, as bytes."""
+    words = [m.span() for m in word.finditer(text)]
+    return [x for a, b in zip(bounds[::2], bounds[1::2]) for x in (words[a][0], words[b - 1][1])]
 
 
 def run_bounds(marked: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendscope.llm import bpe, decontamination, queries, rules, simhash, substrings
-from blendscope.llm.texts import small_batches, without_runs
+from blendscope.llm.texts import small_batches
 from blendscope.session import fresh_folder
 
 
@@ -39,14 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of all texts."""
     small_batches(spark)
-    found = substrings.find_repeats(docs).withColumn("_cut", without_runs("text", "repeats", substrings.WORD))
+    found = substrings.find_repeats(docs).withColumn("_cut", substrings.without_repeats("text", "repeats"))
     return with_text(found, "_cut", docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of the benchmark's items out of all texts."""
     found = decontamination.find_items(docs, queries.read(spark, data_dir, "benchmark"))
-    return with_text(found.withColumn("_cut", without_runs("text", "hits.runs", decontamination.WORD)), "_cut", docs.columns)
+    return with_text(found.withColumn("_cut", decontamination.without_spans("text", "hits.spans")), "_cut", docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

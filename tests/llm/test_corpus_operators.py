@@ -18,7 +18,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from blendscope.llm import bpe, chat, components, decontamination, language_model, quality, rules, sharding, simhash, substrings, toxicity
-from blendscope.llm.texts import without_runs
 from blendscope.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -128,7 +127,7 @@ def test_contamination(spark, documents, texts, monkeypatch, item_bytes):
         want.append((i, len(w), len(hit), len(found), sha(",".join(sorted(found))), bool(hit)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert ordered(decontamination.contamination(documents, benchmark).collect()) == ordered(want)
-    cut = decontamination.find_items(documents, benchmark).withColumn("text", without_runs("text", "hits.runs", decontamination.WORD))
+    cut = decontamination.find_items(documents, benchmark).withColumn("text", decontamination.without_spans("text", "hits.spans"))
     assert decontamination.find_items(cut.drop("hits"), benchmark.filter("item_id < 900")).filter("hits.n_hit > 0").isEmpty()
 
 
