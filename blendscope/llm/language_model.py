@@ -26,8 +26,6 @@ SEGMENT = 1 << 20
 MAX_SEGMENTS, ENTRY_BITS, PROBES = 512, 12, 5
 #: Words whose exact counts are sent to all workers at most; others are joined.
 COMMON_WORDS = 200_000
-#: Occurrences that a pair of words needs to be counted as such.
-MIN_PAIRS = 2
 #: Weight of the single words' probabilities beside the pairs seen.
 PRIOR = 30.0
 
@@ -156,11 +154,9 @@ def text_scores(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     held_out = fold("doc_id", 7) == 2
     found = documents.filter(~held_out).select("text").mapInArrow(count_tokens, "pair boolean, hash long, n long")
-    counts = found.groupBy("pair", "hash").agg(F.sum("n").alias("n")).filter(~F.col("pair") | (F.col("n") >= MIN_PAIRS)).checkpoint()
+    counts = found.groupBy("pair", "hash").agg(F.sum("n").alias("n")).checkpoint()
     words = counts.filter(~F.col("pair")).select("hash", "n")
-    sums = {r["pair"]: (r["n"], r["kinds"]) for r in counts.groupBy("pair").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
-    total, kinds = sums.get(False, (0, 0))
-    unseen_pairs = 1 - sums.get(True, (0, 0))[0] / max(total, 1)
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = least_count(words, F.lit(1), COMMON_WORDS)
     common = words.filter(F.col("n") >= least).toArrow().sort_by("hash")
     shared = spark.sparkContext.broadcast((common["hash"].to_numpy(), common["n"].to_numpy(), build_filter(counts)))
@@ -181,7 +177,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
             before[starts[:-1]] = rough[starts[1:] - 1]  # a text begins after an end
             alone = (rough + 1) / (total + kinds + 1)
             seen = np.minimum(together, before)
-            likely = (seen + (PRIOR + unseen_pairs * before) * alone) / (PRIOR + before)
+            likely = (seen + PRIOR * alone) / (PRIOR + before)
             rare = np.flatnonzero(exact == 0)
             cuts = np.searchsorted(rare, starts)
             sums = zip(np.diff(starts), per_text(exact > 0, starts), per_text(np.log10(exact + 1), starts), per_text(np.log10(likely), starts))

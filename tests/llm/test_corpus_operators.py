@@ -204,6 +204,26 @@ def test_word_scores(documents, texts, monkeypatch, common):
     assert all(r["score"] < 0 for r in found)
 
 
+def pair_scores(rows: list[tuple]) -> dict:
+    """Each text's score from exact counts of words and pairs; ``rows`` has id, held_out and tokens."""
+    words, pairs = Counter(), Counter()
+    for _, held_out, tokens in rows:
+        words.update(() if held_out else tokens)
+        pairs.update(() if held_out else zip([None, *tokens], tokens))
+    size, prior = words.total() + len(words) + 1, language_model.PRIOR
+    likely = lambda a, b: (pairs[a, b] + prior * (words[b] + 1) / size) / (prior + words[a])
+    return {i: sum(math.log10(likely(a, b)) for a, b in zip([None, *tokens], tokens)) for i, _, tokens in rows}
+
+
+def test_pairs_seen_once_count(spark):
+    rng = random.Random(9)
+    rows = [(i, zlib.crc32(str(i).encode()) % 7 == 2, [*(f"w{rng.randrange(400)}" for _ in range(100)), None]) for i in range(40)]
+    table = spark.createDataFrame([(i, " ".join(tokens[:-1])) for i, _, tokens in rows], "doc_id long, text string")
+    want = pair_scores(rows)
+    for row in language_model.text_scores(table).collect():
+        assert abs(row["score"] - want[row["doc_id"]]) < 0.03 * row["n_tokens"]
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in "barn field river stone cloud".split() for b in "s ing ed er ly".split()]
