@@ -2,28 +2,31 @@
 
 The filter holds words and pairs of words. One that occurs c times is entered once for
 each step of a logarithmic scale up to c, so its count is read back by probing step after
-step until one is missing. The filter has a fixed largest size and is sent to all workers.
+step until one is missing. The filter is sent to all workers, so it has a fixed largest
+size. N-grams too rare to fit are looked up by joins instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendscope.llm.labelled import fold
 from blendscope.llm.texts import joined, per_text, text_blocks, text_function, word_counts, word_hashes
-from blendscope.session import ensure_checkpoint_dir
+from blendscope.session import fresh_folder
 
 #: Counts that differ by less than this factor may be read back as equal.
 BASE = 1.5
 #: Bits of a segment; an n-gram's bits lie in one segment.
 SEGMENT = 1 << 20
-#: Segments of the filter at most (64 MB), and bits for each entry.
-MAX_SEGMENTS, ENTRY_BITS, PROBES = 512, 12, 5
+#: Bits for each entry of the filter, and its entries at most (64 MB).
+ENTRY_BITS, PROBES = 12, 5
+MAX_ENTRIES = 512 * SEGMENT // ENTRY_BITS
 #: Words whose exact counts are sent to all workers at most; others are joined.
 COMMON_WORDS = 200_000
 #: Weight of the single words' probabilities beside the pairs seen.
@@ -124,12 +127,15 @@ def least_count(counts: DataFrame, size, most: int) -> int:
     return 1
 
 
+def entries() -> Column:
+    """The number of entries for a count, as ``steps_of``."""
+    return 1 + F.floor(F.log(BASE, F.col("n")) + 1e-9)
+
+
 def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter of all n-grams. If they don't fit the largest size, the rarest stay out."""
-    entries = 1 + F.floor(F.log(BASE, F.col("n")) + 1e-9)
-    counts = counts.filter(F.col("n") >= least_count(counts, entries, MAX_SEGMENTS * SEGMENT // ENTRY_BITS))
-    total = counts.agg(F.sum(entries)).first()[0] or 0
-    segments = min(MAX_SEGMENTS, total * ENTRY_BITS // SEGMENT + 1)
+    """The filter of these n-grams."""
+    total = counts.agg(F.sum(entries())).first()[0] or 0
+    segments = total * ENTRY_BITS // SEGMENT + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -143,60 +149,99 @@ def build_filter(counts: DataFrame) -> np.ndarray:
     return octets
 
 
+def rare_scores(scored: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """What n-grams outside the filter add to the scores: rows of ``row`` and ``gain``.
+
+    ``scored`` lists the pairs not found in the filter. ``alone`` is the count of a pair's
+    second word, or 0 if that is outside too; then ``words`` has its hash. A word's count
+    changes its own probability and that of the word after it.
+    """
+    words, pairs = (counts.filter(F.col("pair") == pair).select("hash", "n") for pair in (False, True))
+    each = scored.select("row", F.explode(F.arrays_zip("pairs", "words", "alone")).alias("x")).select("row", "x.*")
+    known = each.filter("alone > 0").select("row", "pairs", "alone", F.lit(0.0).alias("own"))
+    own = F.log10(F.col("n") + 1) - F.log10(1 + F.col("n") / PRIOR)
+    found = each.filter("alone = 0").join(words, F.col("words") == F.col("hash")).select("row", "pairs", F.col("n").cast("double").alias("alone"), own.alias("own"))
+    together = F.log10(1 + F.col("n") * size / (PRIOR * (F.col("alone") + 1)))
+    both = known.union(found).join(pairs, F.col("pairs") == F.col("hash"), "left")
+    return both.select("row", (F.col("own") + F.coalesce(together, F.lit(0.0))).alias("gain"))
+
+
 def text_scores(documents: DataFrame) -> DataFrame:
     """One row per document: log10 probabilities of its whole text under two models.
 
     ``base_score`` comes from exact counts of single words with one added to each, ``score``
-    from the filter's words and pairs. Both learn from all documents but a seventh, chosen
-    by a hash of their ids. A null text is empty and has only its end.
+    from words and pairs, whose counts are exact only outside the filter. Both learn from all
+    documents but a seventh, chosen by a hash of their ids. A null text is empty and has only
+    its end.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = fresh_folder(spark, "language-model")
     held_out = fold("doc_id", 7) == 2
     found = documents.filter(~held_out).select("text").mapInArrow(count_tokens, "pair boolean, hash long, n long")
-    counts = found.groupBy("pair", "hash").agg(F.sum("n").alias("n")).checkpoint()
+    found.groupBy("pair", "hash").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     words = counts.filter(~F.col("pair")).select("hash", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = least_count(words, F.lit(1), COMMON_WORDS)
     common = words.filter(F.col("n") >= least).toArrow().sort_by("hash")
-    shared = spark.sparkContext.broadcast((common["hash"].to_numpy(), common["n"].to_numpy(), build_filter(counts)))
-    floor = float(np.log10(max(total + kinds + 1, 1)))
+    least_inside = least_count(counts, entries(), MAX_ENTRIES)
+    octets = build_filter(counts.filter(F.col("n") >= least_inside))
+    shared = spark.sparkContext.broadcast((common["hash"].to_numpy(), common["n"].to_numpy(), octets))
+    size = total + kinds + 1
+    floor, lowest = float(np.log10(size)), float(counts_of(steps_of(np.array([least_inside])))[0])
 
-    def start():
+    def start(learned: bool):
         known, known_counts, octets = shared.value
         ngrams = CountFilter(octets)
+        # n-grams of a text that was learned from occur, so those below a count of 2 occur once
+        outside = int(learned and least_inside == 2)
+        all_found = least_inside == 1 or outside
+
+        def read(hashes: np.ndarray) -> np.ndarray:
+            kind, place = np.unique(hashes, return_inverse=True)
+            n = ngrams.counts(kind)
+            return np.where(n < lowest, outside, n)[place]
 
         def rows(texts: list[bytes]) -> list[tuple]:
             hashes, pairs, starts = tokens_of(texts)
             kind, place = np.unique(hashes, return_inverse=True)
             at = np.minimum(np.searchsorted(known, kind.view(np.int64)), max(len(known) - 1, 0))
             exact = np.where(known[at] == kind.view(np.int64), known_counts[at], 0) if len(known) else np.zeros(len(kind), np.int64)
-            exact, rough = exact[place], ngrams.counts(kind)[place]
-            pair, pair_place = np.unique(pairs, return_inverse=True)
-            together, before = ngrams.counts(pair)[pair_place], np.roll(rough, 1)
+            exact, rough, together = exact[place], read(hashes), read(pairs)
+            before = np.roll(rough, 1)
             before[starts[:-1]] = rough[starts[1:] - 1]  # a text begins after an end
-            alone = (rough + 1) / (total + kinds + 1)
             seen = np.minimum(together, before)
-            likely = (seen + PRIOR * alone) / (PRIOR + before)
-            rare = np.flatnonzero(exact == 0)
-            cuts = np.searchsorted(rare, starts)
+            likely = (seen + PRIOR * (rough + 1) / size) / (PRIOR + before)
+            rare, missing = np.flatnonzero(exact == 0), np.flatnonzero((seen == 0) & (not all_found))
+            cuts, gaps = np.searchsorted(rare, starts), np.searchsorted(missing, starts)
+            rare, alone = hashes[rare].view(np.int64), rough[missing]
+            pairs, unknown = pairs[missing].view(np.int64), np.where(alone == 0, hashes[missing].view(np.int64), 0)
             sums = zip(np.diff(starts), per_text(exact > 0, starts), per_text(np.log10(exact + 1), starts), per_text(np.log10(likely), starts))
-            return [(*s, hashes[rare[a:b]].view(np.int64)) for s, a, b in zip(sums, cuts, cuts[1:])]
+            return [(*s, rare[a:b], pairs[c:d], unknown[c:d], alone[c:d]) for s, a, b, c, d in zip(sums, cuts, cuts[1:], gaps, gaps[1:])]
 
         return rows
 
-    fields = {"n_tokens": "long", "n_known": "long", "common": "double", "score": "double", "rare": "array<long>"}
-    scored = documents.select("doc_id", held_out.alias("held_out"), text_function(start, fields)("text").alias("s"))
-    scored = scored.select("doc_id", "held_out", "s.*", F.monotonically_increasing_id().alias("row")).checkpoint()
+    fields = {"n_tokens": "long", "n_known": "long", "common": "double", "score": "double"}
+    fields |= {"rare": "array<long>", "pairs": "array<long>", "words": "array<long>", "alone": "array<double>"}
+    learned, others = (
+        documents.filter(held_out != learned).select("doc_id", held_out.alias("held_out"), text_function(partial(start, learned), fields)("text").alias("s"))
+        for learned in (True, False)
+    )
+    scored = learned.union(others).select("doc_id", "held_out", "s.*", F.monotonically_increasing_id().alias("row"))
+    scored.write.parquet(f"{folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored")
     rest = words.filter(F.col("n") < least)
-    rare = scored.select("row", F.explode("rare").alias("hash")).join(rest, "hash")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("log"))
-    return scored.join(rare, "row", "left").select(
+    added = scored.select("row", F.explode("rare").alias("hash")).join(rest, "hash").select("row", F.lit(1).alias("n"), F.log10(F.col("n") + 1).alias("log"), F.lit(0.0).alias("gain"))
+    if least_inside > 1:
+        gains = rare_scores(scored, counts.filter(F.col("n") < least_inside), size)
+        added = added.union(gains.select("row", F.lit(0), F.lit(0.0), "gain"))
+    added = added.groupBy("row").agg(F.sum("n").alias("n"), F.sum("log").alias("log"), F.sum("gain").alias("gain"))
+    return scored.join(added, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common") + F.coalesce("log", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

@@ -215,6 +215,17 @@ def pair_scores(rows: list[tuple]) -> dict:
     return {i: sum(math.log10(likely(a, b)) for a, b in zip([None, *tokens], tokens)) for i, _, tokens in rows}
 
 
+@pytest.mark.parametrize("entries", [0, 60, 3000])
+def test_pairs_outside_the_filter_count(documents, texts, monkeypatch, entries):
+    monkeypatch.setattr(language_model, "MAX_ENTRIES", entries)
+    rows = [(n, zlib.crc32(str("" if i is None else i).encode()) % 7 == 2, [*WORD.findall(lower(t or "")), None]) for n, (i, t, _) in enumerate(texts)]
+    want = pair_scores(rows)
+    want = sorted((str(i), len(tokens), want[n]) for (n, _, tokens), (i, _, _) in zip(rows, texts))
+    found = sorted((str(r["doc_id"]), r["n_tokens"], r["score"]) for r in language_model.text_scores(documents).collect())
+    for (i, n, score), (j, m, exact) in zip(found, want, strict=True):
+        assert (i, n) == (j, m) and abs(score - exact) < (0.1 * n if entries else 1e-6)
+
+
 def test_pairs_seen_once_count(spark):
     rng = random.Random(9)
     rows = [(i, zlib.crc32(str(i).encode()) % 7 == 2, [*(f"w{rng.randrange(400)}" for _ in range(100)), None]) for i in range(40)]
