@@ -25,8 +25,8 @@ from blendscope.session import ensure_checkpoint_dir
 WIDTH = 35
 #: Words of a prefix.
 PREFIX = 8
-#: Bytes that tell the windows of one subtree apart, besides its prefix.
-PRINT = 5
+#: Bytes of a window's hash. All are kept: a common prefix can have many millions of windows.
+PRINT = 8
 #: Suffixes in a subtree that one task holds at a time.
 SUBTREE = 100_000
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
@@ -52,7 +52,7 @@ def suffixes(words: list[list[bytes]], width: int) -> tuple[np.ndarray, ...]:
     starts = word_counts(words)
     hashes = word_hashes([w for own in words for w in own])
     if len(hashes) < width:
-        return *(np.empty(0, np.int64) for _ in range(4)), np.empty((0, PRINT), np.uint8)
+        return *(np.empty(0, np.int64) for _ in range(4)), np.empty(0, np.uint64)
     prefixes = window_hashes(hashes, PREFIX)
     ranked = (prefixes & ~_LOW) | np.arange(len(prefixes), dtype=np.uint64)  # of equal ones the first counts
     chosen = (least_in_windows(ranked, width - PREFIX + 1) & _LOW).astype(np.int64)
@@ -60,7 +60,7 @@ def suffixes(words: list[list[bytes]], width: int) -> tuple[np.ndarray, ...]:
     places = np.flatnonzero(text[: len(chosen)] == text[width - 1 :])
     chosen, text = chosen[places], text[places]
     first = np.flatnonzero(np.diff(chosen, prepend=-1) | np.diff(text, prepend=-1))
-    prints = window_hashes(hashes, width)[places].view(np.uint8).reshape(-1, 8)[:, :PRINT]
+    prints = window_hashes(hashes, width)[places]
     counts = np.diff(np.append(first, len(places)))
     return text[first], prefixes[chosen[first]].view(np.int64), places[first] - starts[text[first]], counts, prints
 
@@ -75,7 +75,7 @@ def suffix_rows(width: int, with_windows: bool) -> Callable[[Iterator[pa.RecordB
                 text, prefix, start, counts, prints = suffixes([t.split() for t in block], width)
                 if with_windows:
                     ends = pa.py_buffer(np.append(0, np.cumsum(counts) * PRINT).astype(np.int32))
-                    windows = pa.Array.from_buffers(pa.binary(), len(counts), [None, ends, pa.py_buffer(np.ascontiguousarray(prints))])
+                    windows = pa.Array.from_buffers(pa.binary(), len(counts), [None, ends, pa.py_buffer(prints)])
                     yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(rows[done + text]), pa.array(start), windows], ["prefix", "row", "start", "windows"])
                 else:
                     yield pa.RecordBatch.from_arrays([pa.array(prefix)], ["prefix"])
@@ -97,10 +97,7 @@ def deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = members.flatten()
         row, start, windows = (flat.field(i) for i in range(3))
         counts = pa.compute.binary_length(windows).to_numpy() // PRINT
-        joined = np.frombuffer(b"".join(windows.to_pylist()), np.uint8).reshape(-1, PRINT)
-        prints = np.zeros((len(joined), 8), np.uint8)
-        prints[:, :PRINT] = joined
-        prints, trees = prints.view(np.uint64).ravel(), np.repeat(tree, counts)
+        prints, trees = np.frombuffer(b"".join(windows.to_pylist()), np.uint64), np.repeat(tree, counts)
         order = np.lexsort((prints, trees))
         same = (np.diff(prints[order]) == 0) & (np.diff(trees[order]) == 0)
         repeated = np.zeros(len(order), bool)

@@ -13,6 +13,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -77,8 +79,6 @@ def test_fingerprints_and_groups(documents, texts):
 def test_linked_groups_of_a_large_node():
     rng = random.Random(1)
     codes = sorted({rng.getrandbits(14) for _ in range(3000)})
-    import numpy as np
-
     ranked = np.array(codes, np.uint64)
     ranked = ranked[np.argsort(simhash.gray_rank(ranked))]
     roots = simhash.linked_groups(ranked, 1)
@@ -105,6 +105,17 @@ def test_repeated_passages(documents, texts, monkeypatch, subtree):
     assert ordered(substrings.repeat_digests(documents).collect()) == ordered(want)
 
 
+def test_windows_whose_hashes_share_low_bits_differ(spark, monkeypatch):
+    hashes = substrings.window_hashes
+    monkeypatch.setattr(substrings, "window_hashes", lambda h, width: hashes(h, width) >> np.uint64(40) << np.uint64(40) if width == substrings.WIDTH else hashes(h, width))
+    shared = " ".join(f"s{i}" for i in range(8))
+    batch = pa.RecordBatch.from_pydict({"row": [1, 2], "text": [" ".join([*(f"{x}{i}" for i in range(30)), shared, *(f"{x}{i}" for i in range(30))]) for x in "ab"]})
+    leaves = [row | {"prefix": 0} for found in substrings.suffix_rows(substrings.WIDTH, True)([batch]) for row in found.to_pylist()]
+    members = pa.array([[{k: row[k] for k in ("row", "start", "windows")} for row in leaves]], pa.list_(pa.struct({"row": pa.int64(), "start": pa.int64(), "windows": pa.binary()})))
+    assert len(leaves) > 2 and sum(len(x) for x in substrings.deep_nodes([pa.RecordBatch.from_arrays([members], ["members"])])) == 0
+    assert substrings.repeated_in_large(spark.createDataFrame(leaves, "prefix long, row long, start long, windows binary")).isEmpty()
+
+
 @pytest.mark.parametrize("item_bytes", [16 << 20, 200])
 def test_contamination(spark, documents, texts, monkeypatch, item_bytes):
     monkeypatch.setattr(decontamination, "ITEM_BYTES", item_bytes)
