@@ -1,12 +1,12 @@
 """Substring dedup: removes long passages that occur more than once in a corpus.
 
-A suffix tree of all texts would show repeats as inner nodes that lie deep enough. Here
-the tree is cut into subtrees by prefixes, and most of it is never built. Of every
-window of ``width`` words one short run of words stands for it, the one whose hash is
-the smallest. Equal windows have equal runs at the same place, so the suffixes that pass
-through one run can be judged among themselves. A run that occurs once leads to no deep
-node and is dropped. A run that outgrows a task's memory is followed further down, to
-whole windows, which are counted before they are shuffled.
+A suffix tree of all texts would show repeats as inner nodes that lie deep enough. As only
+one depth matters, no tree is built: hashes of all windows of ``width`` words are compared
+instead. Of every window one short run of words, its prefix, stands for it, the one whose
+hash is the smallest. Equal windows have equal runs at the same place, so the windows that
+share a run can be judged among themselves; they take the place of a subtree. A run that
+occurs once has no repeated window and is dropped. The windows of a run that outgrows a
+task's memory are counted before they are shuffled.
 """
 
 from __future__ import annotations
