@@ -7,6 +7,7 @@ map, and each edit is stored as a new version, so old shard numbers stay explain
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ def rebalanced(shard_of: dict[int, int], sizes: dict[int, int], shards: int) ->
 
     Each step moves one slot from the fullest shard to the emptiest, the one whose
     size comes closest to half the gap; it ends when no move would narrow the gap.
+    Slots of shards that no longer exist are dealt out evenly first.
     """
-    out = dict(shard_of)
+    out = {slot: shard if shard < shards else slot % shards for slot, shard in shard_of.items()}
     held: dict[int, dict[int, int]] = {s: {} for s in range(shards)}
     for slot, shard in out.items():
         held[shard][slot] = sizes.get(slot, 0)
@@ -53,12 +55,24 @@ def read_map(spark: SparkSession, path: str, version: int) -> dict[int, int]:
     return {r["slot"]: r["shard"] for r in rows.filter(F.col("version") == version).collect()}
 
 
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The latest version of the slot map at ``path``, None if there is no map."""
+    try:
+        rows = spark.read.schema("version int, slot int, shard int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return rows.agg(F.max("version")).first()[0]
+
+
 def assign_shards(records: DataFrame, size: str, shards: int, map_path: str) -> DataFrame:
     """Adds ``virtual_slot``, ``shard`` and ``slot``, the record's place in its shard.
 
     ``records`` holds a few small columns that identify a record, and its size in
-    ``size``. Places in a shard count from 0 without gaps. The even first version of
-    the slot map and the one balanced by size are written to ``map_path``. Equal records
+    ``size``. Places in a shard count from 0 without gaps. The newest slot map at
+    ``map_path`` is balanced by size and stored as the next version; if there is none, an
+    even map is stored first, as version 0. Equal records
     are counted before they are numbered, so one that makes up a large part of the
     table is never gathered row by row. Nulls are values like any other; an empty table
     gives an empty result.
@@ -67,10 +81,13 @@ def assign_shards(records: DataFrame, size: str, shards: int, map_path: str) ->
     slotted = records.select(*columns, slot_of(*columns_of(records)).alias("virtual_slot"))
     counted = slotted.groupBy("virtual_slot", *columns).count()
     per_slot = counted.groupBy("virtual_slot").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col(size)).alias("size")).collect()
-    even = {slot: slot % shards for slot in range(SLOTS)}
-    write_map(spark, map_path, 0, even)
-    write_map(spark, map_path, 1, rebalanced(even, {r["virtual_slot"]: r["size"] for r in per_slot}, shards))
-    shard_of, rows_of = read_map(spark, map_path, 1), {r["virtual_slot"]: r["n"] for r in per_slot}
+    version = newest_version(spark, map_path)
+    if version is None:
+        version = 0
+        write_map(spark, map_path, version, {slot: slot % shards for slot in range(SLOTS)})
+    shard_of = rebalanced(read_map(spark, map_path, version), {r["virtual_slot"]: r["size"] for r in per_slot}, shards)
+    write_map(spark, map_path, version + 1, shard_of)
+    rows_of = {r["virtual_slot"]: r["n"] for r in per_slot}
     starts, filled = [], dict.fromkeys(range(shards), 0)
     for slot, shard in sorted(shard_of.items()):
         starts.append((slot, shard, filled[shard]))

@@ -170,6 +170,18 @@ def test_shards(spark, documents, texts):
         assert places == list(range(len(places)))
 
 
+def test_a_stored_slot_map_is_rebalanced(spark, documents):
+    path = fresh_folder(spark, "map")
+    for shards in (3, 3, 4, 2):
+        rows = sharding.document_shards(documents, path, shards).collect()
+        newest = sharding.read_map(spark, path, sharding.newest_version(spark, path))
+        assert {r["shard"] for r in rows} <= set(range(shards)) and all(newest[r["virtual_slot"]] == r["shard"] for r in rows)
+    assert spark.read.parquet(path).groupBy("version", "slot").count().filter("count > 1").isEmpty()
+    first, second, third = (sharding.read_map(spark, path, version) for version in (1, 2, 3))
+    assert sharding.newest_version(spark, path) == 4 and first == second
+    assert sum(third[slot] != shard for slot, shard in second.items()) < 100
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {slot: 100 + slot % 7 for slot in range(800)}
     even = {slot: slot % 8 for slot in range(800)}
