@@ -34,7 +34,8 @@ SYMBOLS = {
 #: Each transducer: from a state and a symbol to the next state and the symbol put out.
 #: Other symbols pass unchanged.
 TRANSDUCERS = (
-    {("", "target"): ("aimed", "target"), ("aimed", "insult"): ("aimed", "aimed insult"), ("aimed", "threat"): ("aimed", "threat"),
+    {("", "target"): ("aimed", "target"), ("aimed", "insult"): ("aimed", "aimed insult"), ("aimed", "threat"): ("aimed open", "threat"),
+     ("aimed open", "insult"): ("aimed open", "aimed insult"), ("aimed open", "target"): ("aimed", "aimed threat"),
      ("", "threat"): ("open", "threat"), ("open", "target"): ("aimed", "aimed threat")},
     {("", "negation"): ("denied", "negation"), **{("denied", x): ("denied", "denied") for x in ("insult", "aimed insult", "aimed threat")}},
     {("", "report"): ("told", "report"), **{("told", x): ("told", "reported") for x in ("insult", "aimed insult", "aimed threat", "denied")}},

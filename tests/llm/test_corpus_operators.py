@@ -281,6 +281,8 @@ def test_denied_and_reported_insults_differ():
     insults, symbols = {"clown": 2.0}, toxicity.symbols_of_words()
     kinds = lambda text: {k for k, v in zip(toxicity.KINDS, toxicity.matches(toxicity._TOKENS.findall(text), symbols, insults)) if v}
     assert kinds("what a clown") == {"insult"} and kinds("you are a clown") == {"aimed insult"}
+    assert kinds("i will kill you") == kinds("they will kill you") == kinds("if you come back i will kill you") == {"aimed threat"}
+    assert kinds("they hurt") == set() and kinds("they will hurt a clown") == {"aimed insult"}
     assert kinds("nobody is a clown. fine") == {"denied"} and kinds("she said he is a clown") == {"reported"}
 
 
