@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendscope.llm import bpe, decontamination, language_model, quality, rules, sharding, simhash, substrings, toxicity
+from blendscope.llm import bpe, decontamination, language_model, packing, quality, rules, sharding, simhash, substrings, toxicity
 from blendscope.llm.texts import small_batches
 from blendscope.session import fresh_folder
 
@@ -73,3 +73,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     return quality.quality_scores(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document is in sequences of equal length for training."""
+    return packing.packed_documents(read(spark, data_dir, "documents"), tokenizer())
