@@ -16,8 +16,12 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
+import unicodedata
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blendscope.llm.bpe import byte_symbols
 from blendscope.llm.texts import text_function
 from blendscope.session import ensure_checkpoint_dir
 
@@ -34,39 +39,74 @@ CAPACITY, END = 4096, 1
 ISLANDS, POPULATION, CHILDREN, MIGRATIONS = 8, 10, 60, 4
 #: Pieces of one length that are ranked together.
 RANKED = 500_000
-#: Pieces of text between white space whose ids a task remembers.
-REMEMBERED = 300_000
+#: Words whose ids a process remembers.
+REMEMBERED = 600_000
 
 #: Lengths and how often each stands in a sequence, and the number of such sequences.
 Packing = Counter[tuple[tuple[int, int], ...]]
 
 
-def encoded(text: str | Column, tokenizer: str, end: int = END) -> Column:
-    """The ids of a whole text and a last one, as little-endian unsigned 32-bit integers.
+#: The letters, numbers and white space below the first combining mark, U+0300. Text of these
+#: characters needs no normalising but lower case.
+SIMPLE = {r"\p{L}": "L", r"\p{N}": "N", r"\s": "\t\n\v\f\r \x85\xa0"}
+
+
+class TextEncoder(dict[str, bytes]):
+    """Token ids as the tokenizer library finds them, but each word is encoded once in a process.
 
-    No token reaches over white space, so what stands between is encoded once and
-    remembered. ``tokenizer`` is the content of a tokenizer file. A null is an empty text.
+    It holds the ids of the words met so far. Texts with other characters, or with what
+    may be a special token, are cut at white space only; those pieces begin with a space.
     """
 
-    def start():
+    def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        encoder, last = Tokenizer.from_str(tokenizer), np.array([end], "<u4").tobytes()
-        encoder.no_padding()
-        encoder.no_truncation()
-        known: dict[bytes, bytes] = {}
+        self.library = Tokenizer.from_str(content)
+        self.library.no_padding()
+        self.library.no_truncation()
+        pattern = json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for written, kind in SIMPLE.items():
+            members = kind if len(kind) > 1 else "".join(chr(c) for c in range(0x300) if unicodedata.category(chr(c))[0] == kind)
+            pattern = pattern.replace(written, re.escape(members))
+        self.words, self.other = re.compile(pattern), re.compile("[\u0300-\U0010ffff]")
+        self.symbols = {b: c for c, b in byte_symbols().items()}
+        self.tokenize = self.library.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[0] == " ":
+            ids = self.library.encode(piece, add_special_tokens=False).ids
+        else:
+            # letters and digits of ASCII stand for themselves in the vocabulary
+            symbols = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(self.symbols)
+            ids = [t.id for t in self.tokenize(symbols)]
+        found = self[piece] = array("I", ids).tobytes()
+        return found
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        lower = text.decode().lower()
+        simple = "<|" not in lower and (lower.isascii() or not self.other.search(lower))
+        pieces = self.words.findall(lower) if simple else [" " + p.decode() for p in text.split()]
+        return b"".join(map(self.__getitem__, pieces))
+
+
+@cache
+def text_encoder(content: str) -> TextEncoder:
+    """The encoder of this Python process, which serves one task after another."""
+    return TextEncoder(content)
 
-        def rows(texts: list[bytes]) -> list[tuple]:
-            words = [t.split() for t in texts]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list(set().union(*words).difference(known))
-            found = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            return [(b"".join(map(known.__getitem__, w)) + last,) for w in words]
 
-        return rows
+def encoded(text: str | Column, tokenizer: str, end: int = END) -> Column:
+    """The ids of a whole text and a last one, as little-endian unsigned 32-bit integers.
+
+    ``tokenizer`` is the content of a tokenizer file. A null is an empty text.
+    """
+
+    def start():
+        encoder, last = text_encoder(tokenizer), np.array([end], "<u4").tobytes()
+        return lambda texts: [(encoder.encode(t) + last,) for t in texts]
 
     return text_function(start, {"ids": "binary"})(text)["ids"]
 
@@ -127,11 +167,14 @@ def best_fit(kept: Packing, free: dict[int, int], order: list[int], capacity: in
 
 
 def cross(one: Packing, other: Packing, counts: dict[int, int], capacity: int, rng: random.Random) -> Packing:
-    """A child with well-filled sequences of ``other``, and those of ``one`` that still can be."""
+    """A child with well-filled sequences of ``other``, and those of ``one`` that still can be.
+
+    Of the latter, sequences with room are often broken up, so that their documents mix.
+    """
     free, child = dict(counts), Counter()
     typical = sum(filled(p) * n for p, n in other.items()) / other.total()
     chosen = [(p, n) for p, n in other.items() if filled(p) >= typical and rng.random() < 0.5]
-    staying = [(p, n) for p, n in one.items() if rng.random() < 0.95]
+    staying = [(p, n) for p, n in one.items() if rng.random() < (0.95 if filled(p) == capacity else 0.5)]
     for pattern, n in chosen + sorted(staying, key=lambda x: -filled(x[0])):
         n = min(n, *(free[length] // copies for length, copies in pattern))
         if n:
@@ -152,10 +195,15 @@ def least_sequences(counts: dict[int, int], capacity: int) -> int:
 
 
 def breed(packings: list[Packing], counts: dict[int, int], capacity: int, rng: random.Random) -> list[Packing]:
-    """The best of an island after some children. New islands begin with packings in random order."""
-    while len(packings) < POPULATION:
-        packings.append(best_fit(Counter(), counts, sorted(counts, key=lambda x: -x * rng.uniform(0.5, 1)), capacity))
-    bound = least_sequences(counts, capacity)
+    """The best of an island after some children, or as soon as no packing can be better.
+
+    A new island begins with documents packed in falling order of length, and then in
+    orders that are more or less like it.
+    """
+    bound, mix = least_sequences(counts, capacity), 0.0
+    while len(packings) < POPULATION and not (packings and packings[0].total() <= bound):
+        packings.append(best_fit(Counter(), counts, sorted(counts, key=lambda x: -x * rng.uniform(1 - mix, 1)), capacity))
+        mix = 0.5
     packings.sort(key=rating)
     for _ in range(CHILDREN):
         if packings[0].total() <= bound:
@@ -213,27 +261,29 @@ def places(packing: Packing) -> np.ndarray:
 
 
 def ranked(pieces: DataFrame) -> DataFrame:
-    """The pieces with their ``rank`` among those of equal length, from 0.
+    """Each piece, as a struct, with its length and its ``rank`` among those of equal length, from 0.
 
     A length that very many pieces have is dealt out to several lots.
     """
     lots = pieces.count() // RANKED + 1
-    rows = pieces.withColumn("_number", F.monotonically_increasing_id()).withColumn("_lot", F.pmod(F.xxhash64("_number"), F.lit(lots)))
-    sizes = rows.groupBy("length", "_lot").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("_lot")) - F.col("n")
-    place = F.row_number().over(Window.partitionBy("length", "_lot").orderBy("_number"))
-    return rows.join(sizes.select("length", "_lot", before.alias("_before")), ["length", "_lot"]).withColumn("rank", F.col("_before") + place - 1)
+    rows = pieces.select("length", F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))
+    rows = rows.withColumn("lot", F.pmod(F.xxhash64("number"), F.lit(lots)))
+    sizes = rows.groupBy("length", "lot").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("lot")) - F.col("n")
+    place = F.row_number().over(Window.partitionBy("length", "lot").orderBy("number"))
+    return rows.join(sizes.select("length", "lot", before.alias("before")), ["length", "lot"]).select("length", "piece", (F.col("before") + place - 1).alias("rank"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The pieces with the ``sequence_id`` that each is in and its ``offset`` there.
 
     ``pieces`` has a ``length`` from 1 to ``capacity`` in each row; other columns pass
-    unchanged. Sequences are numbered from 0 and have no gaps between pieces.
+    unchanged, but for those with the names of the two new ones, which are replaced.
+    Sequences are numbered from 0 and have no gaps between pieces.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    columns, pieces = pieces.columns, pieces.checkpoint()
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     if any(length is None or not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
@@ -250,8 +300,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     find.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     placed = F.arrow_udf(find, "struct<sequence_id: bigint, offset: bigint>")
-    rows = ranked(pieces).select(*columns, placed("length", "rank").alias("_place"))
-    return rows.select(*columns, "_place.sequence_id", "_place.offset")
+    return ranked(pieces).select("piece", placed("length", "rank").alias("place")).select("piece.*", "place.*")
 
 
 def packed_ids(packed: DataFrame) -> DataFrame:

@@ -24,6 +24,14 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def test_words_are_encoded_as_by_the_library(library):
+    rng, encoder = random.Random(3), packing.text_encoder(tokenizer())
+    for case in range(20_000):
+        top = 0x300 if case % 2 else rng.choice([0x80, 0x3000, 0x1FFFF])
+        text = "".join(chr(c) for c in (rng.randrange(top) for _ in range(rng.randint(1, 20))) if not 0xD800 <= c < 0xE000)
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def odd_texts() -> list[str | None]:
     rng = random.Random(8)
     parts = ["the", "it's", "Été", "é", "́", " ", "\n", " ", " ", "\x1c", "\x85", "<|endoftext|>", "<|", "|>", "Σ", "ΣΑΣ", "１２", "123", "!?", "naïve", "ß", "İ", "\U0001f600", "ﬁ", "of", "ת഻ּ", "\x00"]
@@ -54,7 +62,9 @@ def test_every_document_is_packed_whole(spark, library):
 
 def test_sequences_hold_their_pieces_in_order(spark):
     documents = spark.createDataFrame([(i, "one two three " * (i % 9)) for i in range(60)], "doc_id long, text string")
-    packed = packing.pack(packing.token_pieces(documents, tokenizer(), CAPACITY), CAPACITY).checkpoint()
+    pieces = packing.token_pieces(documents, tokenizer(), CAPACITY).selectExpr("*", "'a' AS rank", "'b' AS offset", "'c' AS place")
+    packed = packing.pack(pieces, CAPACITY).checkpoint()
+    assert packed.select("rank", "place").distinct().collect() == [("a", "c")]
     whole = {r["sequence_id"]: r["ids"] for r in packing.packed_ids(packed).collect()}
     for r in packed.collect():
         assert whole[r["sequence_id"]][4 * r["offset"] : 4 * (r["offset"] + r["length"])] == r["ids"]
@@ -86,7 +96,7 @@ def test_evolution_finds_packings_that_best_fit_misses():
 
 def test_many_pieces_of_one_length_are_ranked_in_lots(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANKED", 100)
-    pieces = spark.createDataFrame([(5 if i % 3 else 7,) for i in range(900)], "length long")
+    pieces = spark.createDataFrame([(5 if i % 3 else 7, "x") for i in range(900)], "length long, lot string")
     ranks = defaultdict(list)
     for r in packing.ranked(pieces.checkpoint()).collect():
         ranks[r["length"]].append(r["rank"])
