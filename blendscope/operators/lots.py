@@ -5,8 +5,7 @@ has a single consumer and Spark never recomputes an earlier stage:
 
 1. ``addition_groups``  one row per (lot, batch, material): the first logged
    record's values plus spreads and null flags over every record of the key.
-   Re-sent copies and re-weighs collapse here, in the map-side partial
-   aggregate, before the first shuffle.
+   Re-sent copies and re-weighs collapse here.
 2. ``with_batch_sizes`` a window per (lot, batch) counting its distinct
    materials.
 3. ``material_groups``  one row per (lot, material): weight spreads for the
@@ -14,9 +13,9 @@ has a single consumer and Spark never recomputes an earlier stage:
 4. ``lot_context``      a window per lot over its materials adds every rule's
    verdict and the lot totals to each (lot, material) row.
 
-No step gathers a lot's additions in one place: the windows hold one batch's
-or one lot's distinct materials, which the ingredient catalogue bounds, and
-everything before them is a pre-aggregated groupBy.
+The windows of this chain hold one batch's or one lot's distinct materials, which
+the ingredient catalogue bounds. ``clean_rows`` judges the additions themselves,
+by windows over each lot's distinct additions.
 
 The merges are idempotent (min-by record id, max, min, logical or), so
 re-aggregating the union of partial results of overlapping inputs gives the
@@ -52,8 +51,8 @@ GROUP_COLUMNS = KEY + [
 ]
 
 
-def addition_groups(canonical: DataFrame) -> DataFrame:
-    """One row per (lot, batch, material), nulls forming their own keys.
+def addition_groups(canonical: DataFrame, *more: "F.Column") -> DataFrame:
+    """One row per (lot, batch, material), nulls forming their own keys, with further aggregates if given.
 
     The values are those of the record with the smallest record id (the
     first logged; equal ids are re-sent copies). Spreads and null flags cover
@@ -76,6 +75,7 @@ def addition_groups(canonical: DataFrame) -> DataFrame:
         F.bool_or(F.col("ACTUAL").isNull()).alias("act_null"),
         F.max("END_TIME").alias("end_max"),
         F.bool_or(F.col("END_TIME").isNull()).alias("end_null"),
+        *more,
     )
 
 
@@ -182,6 +182,18 @@ LOT_COLUMNS = [
 ]
 
 
+def broken_rules(plant: PlantRules) -> "F.Column":
+    """The lot breaks a rule that the plant applies, from its verdict columns."""
+    failed = F.col("missing")
+    if plant.value_limit is not None:
+        failed = failed | F.col("value_error")
+    if plant.zero_rule:
+        failed = failed | F.col("zero_material")
+    if plant.one_batch_rule:
+        failed = failed | F.col("one_batch")
+    return failed
+
+
 def lot_context(materials: DataFrame, plant: PlantRules, lot_orders: DataFrame | None = None,
                 exact_variants: bool = False) -> DataFrame:
     """Every (lot, material) row with its lot's verdicts and totals.
@@ -214,13 +226,7 @@ def lot_context(materials: DataFrame, plant: PlantRules, lot_orders: DataFrame |
     if exact_variants:
         lot["n_diffningreds"] = F.size(F.array_distinct(F.flatten(F.collect_list("ningreds_set").over(w)))).cast("long")
     ctx = materials.withColumns(lot).withColumn("one_batch", F.coalesce(F.col("max_batch") == 1, F.lit(False)))
-    failed = F.col("missing")
-    if plant.value_limit is not None:
-        failed = failed | F.col("value_error")
-    if plant.zero_rule:
-        failed = failed | F.col("zero_material")
-    if plant.one_batch_rule:
-        failed = failed | F.col("one_batch")
+    failed = broken_rules(plant)
     if lot_orders is not None:
         ctx = ctx.join(lot_orders, "LOT_NUM", "left").withColumns(
             {
@@ -254,8 +260,8 @@ def lot_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def accuracy(context: DataFrame) -> DataFrame:
-    """Ingredient accuracy of every kept (lot, material).
+def accuracy(context: DataFrame, *more: "F.Column") -> DataFrame:
+    """Ingredient accuracy of every kept (lot, material), with further columns if given.
 
     TarPercbyFirst  recipe share: first-batch target of the ingredient over
                     the lot's total batch-1 target, in percent
@@ -279,16 +285,48 @@ def accuracy(context: DataFrame) -> DataFrame:
         tar.alias("TarPercbyFirst"),
         act.alias("ActPerc"),
         (act - tar).alias("OrderDiff_inPerc"),
+        *more,
+    )
+
+
+def judged_rows(groups: DataFrame, plant: PlantRules) -> DataFrame:
+    """Every (lot, batch, material) row with its lot's verdicts, as in ``lot_context``.
+
+    All windows lie within a lot, so rows that are partitioned by lot are not shuffled again,
+    nor joined back to the lots. Windows sort on disk where a lot is too large for memory.
+    """
+    material, lot = Window.partitionBy("LOT_NUM", "MaterialID"), Window.partitionBy("LOT_NUM")
+    spread = lambda kind: strict(
+        F.max(f"{kind}_max").over(material) - F.min(f"{kind}_min").over(material), F.bool_or(f"{kind}_null").over(material)
+    )
+    rows = with_batch_sizes(groups).withColumns({"TarRange": spread("tar"), "ActRange": spread("act")})
+    max_batch = strict(F.max("BATCH_NUM").over(lot), F.bool_or(F.col("BATCH_NUM").isNull()).over(lot))
+    return rows.withColumns(
+        {
+            "missing": F.min("ningreds").over(lot) != F.max("ningreds").over(lot),
+            "value_error": F.bool_or(value_error(plant)).over(lot),
+            "zero_material": F.coalesce(F.bool_or(F.col("MaterialID") == 0).over(lot), F.lit(False)),
+            "one_batch": F.coalesce(max_batch == 1, F.lit(False)),
+        }
     )
 
 
-def clean_rows(groups: DataFrame, lots: DataFrame, plant: PlantRules) -> DataFrame:
-    """The kept records: first record per key, of passing lots, complete and
-    after the cutoff. The ordered weight comes from the lot where the plant
-    keeps it in a separate export."""
-    lot = lots.where("ok").select("LOT_NUM", F.col("OrderWt").alias("_lot_order_wt"))
-    kept = groups.where(clean_row(plant)).join(lot, "LOT_NUM")
-    return kept.withColumn("TRGT_WGHT", F.coalesce(F.col("TRGT_WGHT"), F.col("_lot_order_wt"))).drop("_lot_order_wt")
+def flagged_rows(groups: DataFrame, plant: PlantRules, lot_orders: DataFrame | None = None) -> DataFrame:
+    """The judged rows with a flag ``kept``: of passing lots, complete and after the cutoff.
+
+    The ordered weight comes from the lot where the plant keeps it in a separate
+    export; records without one are incomplete.
+    """
+    rows, kept = judged_rows(groups, plant), ~broken_rules(plant) & clean_row(plant)
+    if lot_orders is not None:
+        rows = rows.join(lot_orders.select("LOT_NUM", "order_weight"), "LOT_NUM", "left").withColumn("TRGT_WGHT", F.col("order_weight"))
+        kept = kept & F.col("order_weight").isNotNull()
+    return rows.withColumn("kept", kept)
+
+
+def clean_rows(groups: DataFrame, plant: PlantRules, lot_orders: DataFrame | None = None) -> DataFrame:
+    """The kept records: the first logged one of each (lot, batch, material)."""
+    return flagged_rows(groups, plant, lot_orders).where("kept")
 
 
 ERROR_TYPES = ["Missing", "One Batch", "Value Error"]

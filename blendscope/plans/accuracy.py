@@ -27,9 +27,12 @@ def blend_accuracy_p2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both plants' accuracy rows, all of them, tagged by Site."""
-    p1 = blend_accuracy_p1(spark, data_dir).withColumn("Site", F.lit("P1"))
-    p2 = blend_accuracy_p2(spark, data_dir).withColumn("Site", F.lit("P2"))
-    return p1.unionByName(p2).select("Site", *ACCURACY_COLUMNS)
+    return tag_plants(blend_accuracy_p1(spark, data_dir), blend_accuracy_p2(spark, data_dir))
+
+
+def tag_plants(p1: DataFrame, p2: DataFrame) -> DataFrame:
+    """Both plants' accuracy tables as one, tagged by Site."""
+    return p1.withColumn("Site", F.lit("P1")).unionByName(p2.withColumn("Site", F.lit("P2"))).select("Site", *ACCURACY_COLUMNS)
 
 
 def combine_plants(accuracy_by_site_df: DataFrame) -> DataFrame:

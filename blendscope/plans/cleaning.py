@@ -27,11 +27,11 @@ def canonical_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return p1.unionByName(p2)
 
 
-def _p1_clean_columns(clean: DataFrame) -> DataFrame:
+def p1_clean_columns(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("record_id").alias("RecordID"), *P1_CLEAN_COLUMNS[1:])
 
 
-def _p2_clean_columns(clean: DataFrame) -> DataFrame:
+def p2_clean_columns(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("record_id").alias("ADD_ID"), *P2_CLEAN_COLUMNS[1:])
 
 
@@ -43,7 +43,7 @@ def clean_p1(spark: SparkSession, data_dir: str) -> DataFrame:
     all hold the same number of distinct materials, only rows ending after
     2018-01-01, and last drops rows with any missing value.
     """
-    return _p1_clean_columns(p1_stages(spark, data_dir).clean)
+    return p1_clean_columns(p1_stages(spark, data_dir).clean)
 
 
 def clean_p2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def clean_p2(spark: SparkSession, data_dir: str) -> DataFrame:
     rows with any missing value. Of repeated (lot, material, batch) records
     the first logged one is kept, joined to the lot's first order row.
     """
-    return _p2_clean_columns(p2_stages(spark, data_dir).clean)
+    return p2_clean_columns(p2_stages(spark, data_dir).clean)
 
 
 def p2_raw_joined_rows(additions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -94,8 +94,12 @@ def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     p1 = p1_raw.select(F.lit("P1").alias("Site"), "raw_rows", p1_clean.scalar().alias("clean_rows"))
     p2 = p2_raw.select(F.lit("P2").alias("Site"), F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
                        p2_clean.scalar().alias("clean_rows"))
-    out = p1.unionByName(p2)
-    return out.withColumn(
+    return with_percent_kept(p1.unionByName(p2))
+
+
+def with_percent_kept(counts: DataFrame) -> DataFrame:
+    """Row counts before and after cleaning, with the percentage kept."""
+    return counts.withColumn(
         "percent_kept", F.try_divide(F.col("clean_rows").cast("double"), F.col("raw_rows").cast("double")) * 100.0
     )
 
@@ -144,4 +148,4 @@ def clean_p2_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
         if after == before:
             break
         before = after
-    return _p2_clean_columns(current).withColumn("rounds", F.lit(rounds).cast("int"))
+    return p2_clean_columns(current).withColumn("rounds", F.lit(rounds).cast("int"))

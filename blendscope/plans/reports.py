@@ -59,19 +59,20 @@ def monthly_abs_error_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deviations_with(comparison: DataFrame, weight: str) -> DataFrame:
+    """Deviations over time with a weight, as the scatter charts draw them."""
+    return comparison.select("Site", "LOT_NUM", "MaterialID", "EndTime", "OrderDiff_inPerc", weight)
+
+
 def error_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviation over time per plant with the lot's weighed pounds (the
     order-size scatter chart's table); no row is removed by the chart's zoom."""
-    return plant_comparison(spark, data_dir).select(
-        "Site", "LOT_NUM", "MaterialID", "EndTime", "OrderDiff_inPerc", "ActTotalOrderWt"
-    )
+    return deviations_with(plant_comparison(spark, data_dir), "ActTotalOrderWt")
 
 
 def error_by_ingredient_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviation over time per plant with the ingredient's weighed pounds."""
-    return plant_comparison(spark, data_dir).select(
-        "Site", "LOT_NUM", "MaterialID", "EndTime", "OrderDiff_inPerc", "IngredWeight"
-    )
+    return deviations_with(plant_comparison(spark, data_dir), "IngredWeight")
 
 
 def size_band_table(comparison: DataFrame) -> DataFrame:

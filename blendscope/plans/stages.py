@@ -26,25 +26,25 @@ class PlantStages:
 
     raw       canonical additions with ``complete``
     groups    one row per (lot, batch, material)
+    lot_orders one row per lot of the orders export, where the plant has one
     materials one row per (lot, material), with its lot's verdicts
     lots      one row per lot
     accuracy  ingredient accuracy of kept lots
     clean     kept records, canonical columns
     """
 
-    def __init__(self, plant: PlantRules, groups: DataFrame, orders: DataFrame | None = None,
+    def __init__(self, plant: PlantRules, groups: DataFrame, lot_orders: DataFrame | None = None,
                  exact_variants: bool = False, raw: DataFrame | None = None):
         self.plant = plant
         self.raw = raw
         self.groups = groups
-        self._orders = orders
+        self.lot_orders = lot_orders
         self._exact_variants = exact_variants
 
     @cached_property
     def materials(self) -> DataFrame:
         materials = L.material_groups(L.with_batch_sizes(self.groups), self.plant, exact_variants=self._exact_variants)
-        lot_orders = L.lot_orders(self._orders) if self._orders is not None else None
-        return L.lot_context(materials, self.plant, lot_orders, exact_variants=self._exact_variants)
+        return L.lot_context(materials, self.plant, self.lot_orders, exact_variants=self._exact_variants)
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -56,7 +56,7 @@ class PlantStages:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return L.clean_rows(self.groups, self.lots, self.plant)
+        return L.clean_rows(self.groups, self.plant, self.lot_orders)
 
 
 def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
@@ -67,7 +67,7 @@ def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame |
 def stages_from_groups(groups: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
                        exact_variants: bool = False, raw: DataFrame | None = None) -> PlantStages:
     """The stages after deduplication, from (lot, batch, material) groups."""
-    return PlantStages(plant, groups, orders, exact_variants, raw=raw)
+    return PlantStages(plant, groups, None if orders is None else L.lot_orders(orders), exact_variants, raw=raw)
 
 
 def p1_stages(spark: SparkSession, data_dir: str, exact_variants: bool = False) -> PlantStages:

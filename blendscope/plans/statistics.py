@@ -29,8 +29,11 @@ DRIFT_EPOCH = "2017-01-01 00:00:00"
 def error_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed distribution of ingredient deviations per plant, each scaled
     to peak at 1, on one 512-point grid spanning both plants' deviations."""
-    comp = plant_comparison(spark, data_dir)
-    return kernel_density(comp, "Site", "OrderDiff_inPerc", DENSITY_BANDWIDTH, DENSITY_POINTS, DENSITY_VIEW)
+    return density_table(plant_comparison(spark, data_dir))
+
+
+def density_table(comparison: DataFrame) -> DataFrame:
+    return kernel_density(comparison, "Site", "OrderDiff_inPerc", DENSITY_BANDWIDTH, DENSITY_POINTS, DENSITY_VIEW)
 
 
 def kpi_quantiles_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
