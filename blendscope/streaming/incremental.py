@@ -31,6 +31,7 @@ from blendscope.operators import lots as L
 from blendscope.operators.plants import P1, P2, PlantRules, p1_canonical, p2_canonical
 from blendscope.plans.quality import error_log_from
 from blendscope.plans.stages import stages_from_groups
+from blendscope.session import ensure_checkpoint_dir
 from blendscope.sources.schemas import ACCURACY_COLUMNS
 
 DEFAULT_BUCKET_WIDTH = 4096
@@ -45,6 +46,14 @@ ACCURACY_SCHEMA = T.StructType(
     ]
     + [T.StructField(c, T.DoubleType()) for c in ACCURACY_COLUMNS[3:]]
 )
+ORDER_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("LOT_NUM", T.LongType()),
+        T.StructField("TRGT_WGHT", T.DoubleType()),
+        T.StructField("_file", T.StringType()),
+        T.StructField("_row", T.LongType()),
+    ]
+)
 ERROR_LOG_SCHEMA = T.StructType(
     [
         T.StructField("LOT_NUM", T.LongType()),
@@ -89,71 +98,63 @@ class LotTables:
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(path)
 
-    def _read_log(self, name: str, schema: T.StructType, buckets: list[int]) -> DataFrame | None:
+    def _touched(self, rows: DataFrame) -> DataFrame:
+        """The buckets of the rows' lots, one row each."""
+        return rows.select(self._bucket().alias("bucket")).where("bucket IS NOT NULL").distinct()
+
+    def log(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a log, by the bucket of their lot."""
+        rows.withColumn("bucket", self._bucket()).write.mode("append").partitionBy("bucket").parquet(self._path(name))
+
+    def logged(self, name: str, schema: T.StructType, buckets: DataFrame) -> DataFrame:
+        """The log's rows of some buckets; the join prunes the folders of all others."""
         if not self._exists(name):
-            return None
-        full = T.StructType(schema.fields + [T.StructField("bucket", T.LongType())])
-        return self.spark.read.schema(full).parquet(self._path(name)).where(F.col("bucket").isin(buckets))
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType([*schema.fields, T.StructField("bucket", T.LongType())])
+        return self.spark.read.schema(full).parquet(self._path(name)).join(buckets, "bucket", "left_semi").drop("bucket")
 
     # merging ---------------------------------------------------------------
-    def merge(self, additions: DataFrame, orders: DataFrame | None = None) -> list[int]:
-        """Merge one slice of raw export rows; returns the buckets refreshed."""
-        partial = L.addition_groups(self.canonical(additions)).withColumn("bucket", self._bucket())
-        touched = partial.select("bucket")
-        if orders is not None:
-            order_rows = orders.select(*ORDER_LOG_COLUMNS).withColumn("bucket", self._bucket())
-            touched = touched.unionByName(order_rows.select("bucket"))
-        # one id per touched bucket: bounded by the number of buckets
-        buckets = sorted(r[0] for r in touched.distinct().collect() if r[0] is not None)
-        if not buckets:
-            return []
-        partial.write.mode("append").partitionBy("bucket").parquet(self._path("groups"))
+    def merge(self, additions: DataFrame, orders: DataFrame | None = None) -> None:
+        """Merge one slice of raw export rows and refresh the tables of its lots."""
+        partial = L.addition_groups(self.canonical(additions))
+        touched = self._touched(partial)
+        self.log("groups", partial)
         if orders is not None:
-            order_rows.write.mode("append").partitionBy("bucket").parquet(self._path("orders"))
-        self.refresh(buckets)
-        return buckets
-
-    def refresh(self, buckets: list[int]) -> None:
-        """Recompute the derived tables of the given buckets from the logs."""
-        group_schema = L.addition_groups(self.canonical(self._empty_raw())).schema
-        logged = self._read_log("groups", group_schema, buckets)
-        if logged is None:
-            return
-        groups = L.merge_addition_groups(logged.drop("bucket"))
+            order_rows = orders.select(*ORDER_LOG_COLUMNS)
+            touched = touched.union(self._touched(order_rows)).distinct()
+            self.log("orders", order_rows)
+        self._refresh(touched, partial.schema)
+
+    def _refresh(self, touched: DataFrame, group_schema: T.StructType) -> None:
+        """Recompute the accuracy and the error log of the given buckets from the logs."""
+        ensure_checkpoint_dir(self.spark)
+        buckets = touched.checkpoint()
         orders = None
-        if self.orders_export and (self.static_orders is not None or self._exists("orders")):
-            if self.static_orders is not None:
-                orders = self.static_orders.select(*ORDER_LOG_COLUMNS).where(self._bucket().isin(buckets))
-            else:
-                order_schema = T.StructType(
-                    [
-                        T.StructField("LOT_NUM", T.LongType()),
-                        T.StructField("TRGT_WGHT", T.DoubleType()),
-                        T.StructField("_file", T.StringType()),
-                        T.StructField("_row", T.LongType()),
-                    ]
-                )
-                orders = self._read_log("orders", order_schema, buckets).drop("bucket")
+        if self.static_orders is not None:
+            orders = self.static_orders.select(*ORDER_LOG_COLUMNS)
+            orders = orders.withColumn("bucket", self._bucket()).join(buckets, "bucket", "left_semi").drop("bucket")
         elif self.orders_export:
-            orders = self.spark.createDataFrame([], "LOT_NUM long, TRGT_WGHT double, _file string, _row long")
-        stages = stages_from_groups(groups, self.plant, orders)
-        self._replace("accuracy", stages.accuracy, ACCURACY_COLUMNS, buckets)
+            orders = self.logged("orders", ORDER_LOG_SCHEMA, buckets)
+        stages = stages_from_groups(L.merge_addition_groups(self.logged("groups", group_schema, buckets)), self.plant, orders)
+        self._replace("accuracy", stages.accuracy.select(*ACCURACY_COLUMNS), buckets)
         if self.plant.value_limit is not None or self.plant.one_batch_rule:
-            self._replace("error_log", error_log_from(stages), ERROR_LOG_COLUMNS, buckets)
+            self._replace("error_log", error_log_from(stages).select(*ERROR_LOG_COLUMNS), buckets)
 
-    def _replace(self, name: str, rows: DataFrame, columns: list[str], buckets: list[int]) -> None:
+    def refresh_from(self, name: str, merged: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Recompute derived tables from a log, for the buckets that ``merged`` rows touch."""
+        ensure_checkpoint_dir(self.spark)
+        buckets = self._touched(merged).checkpoint()
+        for table, derive in tables.items():
+            self._replace(table, derive(self.logged(name, merged.schema, buckets)), buckets)
+
+    def _replace(self, name: str, rows: DataFrame, buckets: DataFrame) -> None:
         """Replace the given bucket partitions of a derived table.
 
         Every touched bucket gets one marker row (all values null) so a
         bucket whose lots all left the table is still overwritten; readers
         skip marker rows.
         """
-        out = rows.select(*columns).withColumn("bucket", self._bucket())
-        markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket long")
-        for f in out.schema.fields:
-            if f.name != "bucket":
-                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-        out = out.unionByName(markers.select(*out.columns))
+        out = rows.withColumn("bucket", self._bucket()).unionByName(buckets, allowMissingColumns=True)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -161,14 +162,8 @@ class LotTables:
             .parquet(self._path(name))
         )
 
-    def _empty_raw(self) -> DataFrame:
-        from blendscope.sources import schemas
-
-        schema = schemas.P1_LOG if self.plant.site == P1.site else schemas.P2_ADDITIONS
-        return self.spark.createDataFrame([], schema)
-
     # reading ---------------------------------------------------------------
-    def _table(self, name: str, schema: T.StructType) -> DataFrame:
+    def table(self, name: str, schema: T.StructType) -> DataFrame:
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("bucket", T.LongType())])
@@ -179,10 +174,10 @@ class LotTables:
         )
 
     def accuracy_table(self) -> DataFrame:
-        return self._table("accuracy", ACCURACY_SCHEMA)
+        return self.table("accuracy", ACCURACY_SCHEMA)
 
     def error_log_table(self) -> DataFrame:
-        return self._table("error_log", ERROR_LOG_SCHEMA)
+        return self.table("error_log", ERROR_LOG_SCHEMA)
 
 
 def p2_tables(spark: SparkSession, root: str, static_orders: DataFrame | None = None,

@@ -14,21 +14,27 @@ later than the watermark allows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blendscope.functions import time_from_parts
 from blendscope.plans.quality import daily_counts_from
 from blendscope.session import fresh_folder
 from blendscope.sources import read_p2_orders, schemas, table_path
+from blendscope.sources.exports import check_columns
 from blendscope.streaming.incremental import LotTables, p1_tables, p2_tables
 
 
-def _run(stream: DataFrame, tables: LotTables, checkpoint: str, files_per_batch: int | None) -> None:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.merge(batch)
+def run_merges(stream: DataFrame, merge: Callable[[DataFrame], object], checkpoint: str) -> None:
+    """Hand what the stream holds now to ``merge``, one micro-batch after another."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge(batch)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -41,9 +47,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
+def export_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over a folder of export files, or over one export file
-    (then its folder is watched for that file name)."""
+    (then its folder is watched for that file name). A missing column stops the ingest."""
+    check_columns(spark.read.parquet(path).schema, schema, path)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -58,15 +65,14 @@ def accuracy_stream_p2(spark: SparkSession, additions_path: str, orders: DataFra
     """Stream the newer plant's additions into its incremental tables, with
     the orders as a static table; returns the tables' handle."""
     tables = p2_tables(spark, state, static_orders=orders)
-    _run(_stream(spark, additions_path, schemas.P2_ADDITIONS, files_per_batch), tables, f"{state}/_stream",
-         files_per_batch)
+    run_merges(export_stream(spark, additions_path, schemas.P2_ADDITIONS, files_per_batch), tables.merge, f"{state}/_stream")
     return tables
 
 
 def accuracy_stream_p1(spark: SparkSession, log_path: str, state: str, files_per_batch: int | None = None) -> LotTables:
     """Stream the older plant's logger export into its incremental tables."""
     tables = p1_tables(spark, state)
-    _run(_stream(spark, log_path, schemas.P1_LOG, files_per_batch), tables, f"{state}/_stream", files_per_batch)
+    run_merges(export_stream(spark, log_path, schemas.P1_LOG, files_per_batch), tables.merge, f"{state}/_stream")
     return tables
 
 
@@ -130,8 +136,8 @@ def stream_hourly_additions_watermarked(spark: SparkSession, data_dir: str, out:
     finalised hours written so far. Hours still open when the input ends stay
     in the stream's state until later data moves the watermark."""
     out = out or fresh_folder(spark, "hourly-additions")
-    p1 = _stream(spark, table_path(data_dir, "p1_log"), schemas.P1_LOG, None)
-    p2 = _stream(spark, table_path(data_dir, "p2_additions"), schemas.P2_ADDITIONS, None)
+    p1 = export_stream(spark, table_path(data_dir, "p1_log"), schemas.P1_LOG)
+    p2 = export_stream(spark, table_path(data_dir, "p2_additions"), schemas.P2_ADDITIONS)
     query = (
         hourly_additions(p1, p2, lateness)
         .writeStream.outputMode("append")

@@ -9,12 +9,13 @@ from __future__ import annotations
 import pytest
 
 from blendscope import sinks
+from blendscope.streaming import silences
 from blendscope.plans import accuracy, cleaning, codes, matched, quality, repairs, reports, rework, running, sensitivity, statistics
 from blendscope.plans.reference_sql import reference_jobs
 
 from conftest import reference_rows, rows_of
 
-MODULES = [cleaning, accuracy, quality, reports, statistics, sinks, codes, running, repairs, sensitivity, rework, matched]
+MODULES = [cleaning, accuracy, quality, reports, statistics, sinks, codes, running, repairs, sensitivity, rework, matched, silences]
 
 
 def job_function(name):

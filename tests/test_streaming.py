@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blendscope.plans import accuracy, quality
 from blendscope.session import fresh_folder
 from blendscope.sources import read_export, read_p1_log, read_p2_orders, schemas, table_path
-from blendscope.streaming import streams
+from blendscope.streaming import silences, streams
 from blendscope.streaming.incremental import p1_tables, p2_tables
 
 from conftest import rows_of
@@ -84,3 +84,18 @@ def test_hourly_counts_are_finalised_hours(spark, small):
     assert all(r["additions"] > 0 for r in out)
     assert all((r["hour_end"] - r["hour_start"]).total_seconds() == 3600 for r in out)
     assert sum(r["additions"] for r in out if r["Site"] == "P1") <= raw.count()
+
+
+def test_late_rows_withdraw_stalls(spark, small):
+    """The second half of each export arrives after a restart; half of the rows of a lot make it look stalled."""
+    data, state = fresh_folder(spark, "test-stalls"), fresh_folder(spark, "test-stalls-state")
+    read_export(spark, table_path(small, "p2_orders"), schemas.P2_ORDERS).write.parquet(f"{data}/p2_orders.parquet")
+    exports = {"p1_log": schemas.P1_LOG, "p2_additions": schemas.P2_ADDITIONS}
+    found = []
+    for half in range(2):
+        for name, schema in exports.items():
+            rows = read_export(spark, table_path(small, name), schema)
+            rows.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(2)) == half).coalesce(1).write.mode("append").parquet(f"{data}/{name}.parquet")
+        found.append(rows_of(silences.stream_stalled_lots(spark, data, state)))
+    assert found[1] == rows_of(silences.stream_stalled_lots(spark, small))
+    assert set(found[0]) - set(found[1])
