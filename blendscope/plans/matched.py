@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blendscope.functions import from_micro_units, micro_units
 from blendscope.operators import lots as L
+from blendscope.plans.reports import lot_deviations
 from blendscope.plans.stages import PlantStages, p1_stages, p2_stages
 
 
@@ -54,14 +55,9 @@ def error_by_previous_ingredient(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def compared_lots(stages: PlantStages) -> DataFrame:
-    """Each lot with a defined deviation: its recipe, weight in hundredths, and mean absolute deviation."""
-    rows = L.accuracy(stages.materials, F.col("b1_target_u").isNotNull().alias("in_recipe"))
-    codes = F.array_sort(F.collect_list(F.when(F.col("in_recipe"), F.col("MaterialID"))))
-    lots = rows.groupBy("LOT_NUM").agg(
-        F.array_join(codes.cast("array<string>"), "-").alias("recipe"), F.round(F.max("ActTotalOrderWt") * 100).cast("long").alias("size"),
-        F.avg(F.abs("OrderDiff_inPerc")).alias("mean_abs"),
-    )
-    return lots.where(F.col("mean_abs").isNotNull())
+    """Each lot with a defined deviation: its recipe, pounds in hundredths, and mean absolute deviation."""
+    size = F.round(F.col("pounds") * 100).cast("long")
+    return lot_deviations(stages).select("LOT_NUM", "recipe", size.alias("size"), (F.col("total") / F.col("n")).alias("mean_abs"))
 
 
 def closest_lots(lots: DataFrame, others: DataFrame) -> DataFrame:

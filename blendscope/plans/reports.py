@@ -10,7 +10,7 @@ from blendscope.functions import day_of, from_micro_units, micro_units, month_of
 from blendscope.operators import lots as L
 from blendscope.operators.stats import mean_se
 from blendscope.plans.accuracy import plant_comparison
-from blendscope.plans.stages import p1_stages, p2_stages
+from blendscope.plans.stages import PlantStages, p1_stages, p2_stages
 from blendscope.sinks import write_and_read_back
 
 
@@ -200,30 +200,27 @@ def abs_error_site_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return welch(plant_comparison(spark, data_dir), F.col("Site"), "P1", "P2", abs_dev())
 
 
-def lot_recipes(clean: DataFrame) -> DataFrame:
-    """A lot's recipe: its batch-1 ingredient codes, ascending, joined by '-'.
+def lot_deviations(stages: PlantStages) -> DataFrame:
+    """Each lot with a defined deviation: its recipe, pounds, and deviations summed up.
 
-    Distinct (lot, material) pairs are formed first, so the list gathered per
-    lot holds one entry per ingredient, not per addition.
+    A recipe is the lot's batch-1 ingredient codes, ascending, joined by '-'. It comes from
+    the same rows as the deviations, one for each of the lot's ingredients.
     """
-    pairs = clean.where(F.col("BATCH_NUM") == 1).select("Site", "LOT_NUM", "MaterialID").distinct()
-    return pairs.groupBy("Site", "LOT_NUM").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list("MaterialID")), lambda m: m.cast("string")), "-"
-        ).alias("recipe")
+    rows = L.accuracy(stages.materials, F.col("b1_target_u").isNotNull().alias("in_recipe"))
+    codes = F.array_sort(F.collect_list(F.when(F.col("in_recipe"), F.col("MaterialID"))))
+    lots = rows.groupBy("LOT_NUM").agg(
+        F.array_join(codes.cast("array<string>"), "-").alias("recipe"), F.max("ActTotalOrderWt").alias("pounds"),
+        F.count("OrderDiff_inPerc").alias("n"), F.sum(abs_dev()).alias("total"), F.max(abs_dev()).alias("largest"),
     )
+    return lots.where("n > 0").withColumn("Site", F.lit(stages.plant.site))
 
 
 def abs_error_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and largest absolute deviation per plant and recipe."""
-    recipes = lot_recipes(clean_by_site(spark, data_dir))
-    comp = plant_comparison(spark, data_dir).join(recipes, ["Site", "LOT_NUM"])
-    per_lot = comp.groupBy("Site", "recipe", "LOT_NUM").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(abs_dev()).alias("s"), F.max(abs_dev()).alias("mx")
-    )
-    return per_lot.groupBy("Site", "recipe").agg(
-        F.count(F.lit(1)).alias("lots"), F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("mean_abs"),
-        F.max("mx").alias("max_abs"),
+    lots = lot_deviations(p1_stages(spark, data_dir)).unionByName(lot_deviations(p2_stages(spark, data_dir)))
+    return lots.groupBy("Site", "recipe").agg(
+        F.count(F.lit(1)).alias("lots"), F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_abs"),
+        F.max("largest").alias("max_abs"),
     )
 
 
