@@ -1,31 +1,32 @@
 """Benchmark decontamination: finds passages of test items in training texts.
 
-Every run of ten words of a test item is a window. The windows, as numbers of the
-items' own vocabulary, are sent to all workers, which look up each run of a text's
-words. A hash finds candidates; the words themselves decide.
+Every run of ten words of a test item is a window. The windows' hashes are sent to all
+workers, which look up each run of a text's words. One hash finds candidates; the hashes
+of the single words decide.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from itertools import accumulate, chain, repeat
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendscope.llm.texts import run_edges, text_function, window_hashes, word_counts
+from blendscope.llm.texts import run_bounds, run_edges, text_function, window_hashes, word_counts, word_hashes
+from blendscope.session import ensure_checkpoint_dir
 
 WINDOW = 10
 #: Bytes of test items whose windows are held at a time. Larger sets of items are
-#: looked up in several blocks, each in its turn.
-ITEM_BYTES = 16 << 20
+#: looked up in several blocks, each in its turn, with the texts written in between.
+ITEM_BYTES = 64 << 20
 
 #: A-Z become a-z; digits, a-z and all beyond ASCII stay; the rest parts words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FILTER_BITS = 20
+_FILTER_SHIFT = np.uint64(64 - _FILTER_BITS)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -33,42 +34,51 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class ItemWindows:
-    """The windows of a set of test items."""
+    """The windows of a set of test items, as sorted arrays of hashes.
+
+    They take about four bytes for each byte of the items, in every Python process.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], width: int = WINDOW) -> None:
-        self.vocabulary: dict[bytes, int] = {}
-        self.items: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)], np.uint64)
-            n = min(width, len(ids))
-            for i in range(len(ids) - n + 1 if n else 0):
-                self.items[n][ids[i : i + n].tobytes()].add(item)
-        self.items = {n: dict(windows) for n, windows in self.items.items()}
-        self.may_start = {n: np.zeros(1 << _FILTER_BITS, bool) for n in self.items}
-        for n, windows in self.items.items():
-            ids = np.frombuffer(b"".join(windows), np.uint64).reshape(-1, n)
-            for i in range(0, len(ids), 100_000):
-                self.may_start[n][self._filter_at(ids[i : i + 100_000].ravel(), n)[::n]] = True
-
-    def _filter_at(self, ids: np.ndarray, n: int) -> np.ndarray:
-        return window_hashes(ids, n) >> np.uint64(64 - _FILTER_BITS)
+        self.names = [item for item, _ in items]
+        words = [words_of(text) for _, text in items]
+        starts = word_counts(words)
+        self.words = np.concatenate([word_hashes(own) for own in words]) if items else np.empty(0, np.uint64)
+        sizes = np.diff(starts)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+        for n in np.unique(np.minimum(sizes[sizes > 0], width)).tolist():
+            own = np.flatnonzero(np.minimum(sizes, width) == n)
+            counts = sizes[own] - n + 1
+            place = np.arange(counts.sum()) + np.repeat(starts[own] - np.cumsum(counts) + counts, counts)
+            hashes = window_hashes(self.words, n)[place]
+            order = np.lexsort((place, hashes))
+            may_start = np.zeros(1 << _FILTER_BITS, bool)
+            may_start[hashes >> _FILTER_SHIFT] = True
+            self.windows[n] = hashes[order], place[order].astype(np.uint32), np.repeat(own, counts)[order].astype(np.uint32), may_start
 
     def find(self, texts: list[bytes]) -> list[tuple]:
         """For each text: the number of words, the runs of hit words as bounds and as spans, and the items hit."""
-        words = [[*words_of(t), b""] for t in texts]  # the empty word keeps windows within a text
+        words = [words_of(t) for t in texts]
         starts = word_counts(words)
-        ids = np.fromiter(map(self.vocabulary.get, chain.from_iterable(words), repeat(0)), np.uint64, starts[-1])
-        edges, hit_items = np.zeros(len(ids) + 1, np.int64), [set() for _ in texts]
-        for n, windows in self.items.items():
-            for i in np.flatnonzero(self.may_start[n][self._filter_at(ids, n)]):
-                if items := windows.get(ids[i : i + n].tobytes()):
-                    edges[i] += 1
-                    edges[i + n] -= 1
-                    hit_items[np.searchsorted(starts, i, "right") - 1] |= items
-        bounds = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))  # the start and end of each run
-        at = np.searchsorted(bounds, starts)
-        runs = [(bounds[a:b] - s).tolist() for s, a, b in zip(starts, at, at[1:])]
-        return [(len(w) - 1, own, spans_of(text, own), sorted(items)) for text, w, own, items in zip(texts, words, runs, hit_items)]
+        ids = word_hashes([w for own in words for w in own])
+        edges, hit_items = np.zeros(len(ids) + len(texts) + 1, np.int64), [set() for _ in texts]
+        text = np.repeat(np.arange(len(texts)), np.diff(starts))
+        for n, (known, place, item, may_start) in self.windows.items():
+            hashes = window_hashes(ids, n)
+            at = np.flatnonzero(may_start[hashes >> _FILTER_SHIFT] & (text[: len(hashes)] == text[n - 1 :]))
+            first, last = (np.searchsorted(known, hashes[at], side) for side in ("left", "right"))
+            at, first, last = (x[first < last] for x in (at, first, last))
+            same = (self.words[place[first].astype(np.int64)[:, None] + np.arange(n)] == ids[at[:, None] + np.arange(n)]).all(axis=1)
+            at, first, last = (x[same] for x in (at, first, last))
+            np.add.at(edges, at + text[at], 1)  # a free place after each text parts its runs from the next one's
+            np.add.at(edges, at + text[at] + n, -1)
+            for t, a, b in np.unique(np.stack([text[at], first, last], axis=1), axis=0).tolist():
+                hit_items[t].update(item[a:b].tolist())
+        starts = starts + np.arange(len(starts))
+        bounds = run_bounds(np.cumsum(edges) > 0)
+        cuts = np.searchsorted(bounds, starts)
+        runs = [(bounds[a:b] - s).tolist() for s, a, b in zip(starts, cuts, cuts[1:])]
+        return [(len(w), own, spans_of(t, own), sorted({self.names[i] for i in items})) for t, w, own, items in zip(texts, words, runs, hit_items)]
 
 
 def spans_of(text: bytes, runs: list[int]) -> list[int]:
@@ -88,25 +98,32 @@ def find_items(texts: DataFrame, items: DataFrame, width: int = WINDOW) -> DataF
     ``texts`` has a ``text`` column, ``items`` has item_id and text. A word is hit if a
     window of an item covers it; an item of fewer words than ``width`` is one window.
     ``runs`` holds the bounds of the runs of hit words, ``spans`` the same as places in the
-    text, counted in characters, and ``items`` the sorted ids. Null or empty texts and items have no words and no hits. Items that repeat an id count once.
+    text, counted in characters, and ``items`` the sorted ids. Null or empty texts and items have no words
+    and no hits. Items that repeat an id count once. A column ``hits`` is replaced; all
+    others stay.
     """
-    blocks, found = item_blocks(items), []
+    ensure_checkpoint_dir(texts.sparkSession)
+    blocks = item_blocks(items)
+    marked = texts.drop("hits").select(F.struct("*").alias("row"), "text")
     for k in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
         rows = own.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))).collect()
         windows = texts.sparkSession.sparkContext.broadcast(ItemWindows([(i, t.encode()) for i, t in rows], width))
-        found.append(text_function(lambda w=windows: w.value.find, {"n_words": "long", "runs": "array<long>", "spans": "array<long>", "items": "array<string>"}))
-    names = [f"_found_{k}" for k in range(blocks)]
-    marked = texts.select("*", *(f("text").alias(n) for f, n in zip(found, names)))
-    runs = merged_runs([F.col(n)["runs"] for n in names])
+        find = text_function(lambda w=windows: w.value.find, {"n_words": "long", "runs": "array<long>", "spans": "array<long>", "items": "array<string>"})
+        marked = marked.withColumn(f"found{k}", find("text"))
+        if blocks > 1:  # no process holds two blocks
+            marked = marked.checkpoint()
+            windows.unpersist()
+    found = [F.col(f"found{k}") for k in range(blocks)]
+    runs = merged_runs([f["runs"] for f in found])
     hits = F.struct(
-        F.col(names[0])["n_words"].alias("n_words"),
+        found[0]["n_words"].alias("n_words"),
         covered(runs).alias("n_hit"),
         runs.alias("runs"),
-        merged_runs([F.col(n)["spans"] for n in names]).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["items"] for n in names))))).alias("items"),
+        merged_runs([f["spans"] for f in found]).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.array(*(f["items"] for f in found))))).alias("items"),
     )
-    return marked.select(*(marked[c] for c in texts.columns), hits.alias("hits"))
+    return marked.select("row.*", hits.alias("hits"))
 
 
 def merged_runs(runs: list[Column]) -> Column:
