@@ -75,12 +75,12 @@ def assign_shards(records: DataFrame, size: str, shards: int, map_path: str) ->
     even map is stored first, as version 0. Equal records
     are counted before they are numbered, so one that makes up a large part of the
     table is never gathered row by row. Nulls are values like any other; an empty table
-    gives an empty result.
+    gives an empty result. Columns with the names of the three new ones are replaced.
     """
-    spark, columns = records.sparkSession, records.columns
-    slotted = records.select(*columns, slot_of(*columns_of(records)).alias("virtual_slot"))
-    counted = slotted.groupBy("virtual_slot", *columns).count()
-    per_slot = counted.groupBy("virtual_slot").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col(size)).alias("size")).collect()
+    spark, records = records.sparkSession, records.drop("virtual_slot", "shard", "slot")
+    slotted = records.select(F.struct("*").alias("record"), F.col(size).alias("size"), slot_of(*columns_of(records)).alias("virtual_slot"))
+    counted = slotted.groupBy("virtual_slot", "record", "size").agg(F.count("*").alias("n"))
+    per_slot = counted.groupBy("virtual_slot").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("size")).collect()
     version = newest_version(spark, map_path)
     if version is None:
         version = 0
@@ -93,12 +93,12 @@ def assign_shards(records: DataFrame, size: str, shards: int, map_path: str) ->
         starts.append((slot, shard, filled[shard]))
         filled[shard] += rows_of.get(slot, 0)
     places = spark.createDataFrame(starts, "virtual_slot int, shard int, start long")
-    before = F.sum("count").over(Window.partitionBy("virtual_slot").orderBy(*columns)) - F.col("count")
+    before = F.sum("n").over(Window.partitionBy("virtual_slot").orderBy("record")) - F.col("n")
     first = F.col("start") + F.col("before")
     return (
         counted.withColumn("before", before)
         .join(F.broadcast(places), "virtual_slot")
-        .select(*columns, "virtual_slot", "shard", F.explode(F.sequence(first, first + F.col("count") - 1)).alias("slot"))
+        .select("record.*", "virtual_slot", "shard", F.explode(F.sequence(first, first + F.col("n") - 1)).alias("slot"))
     )
 
 
