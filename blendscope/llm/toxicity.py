@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from blendscope.llm.labelled import fold, training_rows
 from blendscope.llm.texts import text_function
+from blendscope.session import ensure_checkpoint_dir
 
 THRESHOLD = 0.7
 #: How many standard errors a word's log odds must lie above 0, and how high they must be.
 CERTAINTY, LEAST_ODDS = 3.0, 1.5
-#: Insults in the lexicon at most, the surest first.
-LEXICON = 20_000
 
 #: Words of the four languages that change what an insult in their clause means.
 SYMBOLS = {
@@ -84,7 +83,10 @@ def symbols_of_words() -> dict[str, str]:
 
 
 def learn_insults(rows: DataFrame) -> dict[str, float]:
-    """Words that toxic documents hold far more often than others, with their log odds."""
+    """Words that toxic documents hold far more often than others, with their log odds.
+
+    ``rows`` are a sample of bounded size, which bounds the number of words too.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?)")))
     totals = rows.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = totals[0] or 0, totals[1] - (totals[0] or 0)
@@ -93,7 +95,7 @@ def learn_insults(rows: DataFrame) -> dict[str, float]:
     odds = F.log(t / (toxic + 1)) - F.log(c / (clean + 1))
     sure = odds / F.sqrt(1 / t + 1 / c)
     found = counts.select("word", odds.alias("odds"), sure.alias("sure")).filter((F.col("sure") >= CERTAINTY) & (F.col("odds") >= LEAST_ODDS))
-    return {r["word"]: r["odds"] for r in found.orderBy(F.desc("sure"), "word").limit(LEXICON).collect()}
+    return {r["word"]: r["odds"] for r in found.collect()}
 
 
 def learn_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -112,9 +114,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     A third of the documents, by a hash of their ids, is never learned from. Null texts
     are empty; texts without insults or threats get the score of their length alone.
+    Repeated rows are scored alike, and other columns are ignored.
     """
     spark = documents.sparkSession
-    rows = training_rows(documents, labels, "toxic", fold("doc_id", 3) != 1)
+    ensure_checkpoint_dir(spark)
+    rows = training_rows(documents, labels, "toxic", fold("doc_id", 3) != 1).checkpoint()
     symbols = symbols_of_words()
     insults = spark.sparkContext.broadcast({w: o for w, o in learn_insults(rows).items() if w not in symbols})
     read = text_function(lambda: lambda texts: [tuple(features(t.decode(), symbols, insults.value)) for t in texts], {f"x{i}": "double" for i in range(len(KINDS) + 3)})
