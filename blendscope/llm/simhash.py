@@ -167,15 +167,15 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, distance
 def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id.
 
-    Rows that share that id are told apart by their text; of equal rows one stays.
+    Rows that share that id are told apart by their text; of equal rows one stays. Other
+    columns may have any names.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     marked = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints("text", shingle).alias("fingerprint")).checkpoint()
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     codes = marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
     kept = codes.join(groups_of(codes.select("fingerprint"), distance), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
-    kept = kept.select(F.xxhash64("first.doc_id", "first.text_hash").alias("_kept"))
-    key = F.xxhash64("doc_id", F.xxhash64("text"))
-    found = documents.withColumn("_kept", key).join(kept, "_kept", "left_semi")
-    number = F.row_number().over(Window.partitionBy("_kept").orderBy(F.lit(0)))
-    return found.withColumn("_row", number).filter("_row = 1").drop("_row", "_kept")
+    kept = kept.select(F.xxhash64("first.doc_id", "first.text_hash").alias("key"))
+    found = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", F.xxhash64("text")).alias("key")).join(kept, "key", "left_semi")
+    number = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    return found.withColumn("number", number).filter("number = 1").select("document.*")

@@ -29,6 +29,8 @@ PREFIX = 8
 PRINT = 8
 #: Suffixes in a subtree that one task holds at a time.
 SUBTREE = 100_000
+#: Prefixes of large subtrees that are sent to all workers at most; more are joined.
+SENT_PREFIXES = 100_000
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -122,7 +124,9 @@ def repeated_windows(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     subtrees = small.groupBy("prefix").agg(F.collect_list(F.struct("row", "start", "windows")).alias("members"))
     found = subtrees.select("members").mapInArrow(deep_nodes, "row long, start long, windows long")
     large = prefixes.filter(F.col("count") > SUBTREE).select("prefix")
-    if not large.isEmpty():
+    if n := large.count():
+        if n <= SENT_PREFIXES:  # then the many suffixes of one prefix stay where they are
+            large = F.broadcast(large)
         found = found.union(repeated_in_large(leaves.join(large, "prefix")))
     return found.groupBy("row", "start").agg(F.bit_or("windows").alias("windows"))
 
@@ -155,12 +159,12 @@ def find_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     A window is ``width`` words of one text; it is repeated if the same words also start
     anywhere else, in the same text too. Rows are told apart by doc_id and text; rows equal
     in both repeat each other and get the same windows. Without any, as in null and short
-    texts, ``repeats`` is null.
+    texts, ``repeats`` is null. A column of that name is replaced; all others stay.
     """
-    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = repeated_windows(keyed.select(F.col("_row").alias("row"), "text"), width)
-    places = found.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
-    return keyed.join(places, "_row", "left").drop("_row")
+    row = F.xxhash64("doc_id", "text").alias("row")
+    found = repeated_windows(documents.select(row, "text"), width)
+    places = found.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+    return documents.drop("repeats").select(F.struct("*").alias("document"), row).join(places, "row", "left").select("document.*", "repeats")
 
 
 def without_repeats(text: Column | str, repeats: Column | str, width: int = WIDTH) -> Column:
