@@ -15,42 +15,48 @@ from blendscope.llm.texts import small_batches
 from blendscope.session import fresh_folder
 
 
-def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """The documents with another text, and its length where the table has one."""
-    docs = docs.withColumn("text", F.col(text))
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(*columns)
+def apart(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns in one, so that no name clashes with a stage's own."""
+    others = [docs[f"`{c}`"].alias(c) for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def together(rows: DataFrame, text: str, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again, with another text, and its length where the table has one."""
+    columns = {c: F.col("text" if c == "text" else f"others.`{c}`") for c in like.columns} | {"text": F.col(text)}
+    if "n_chars" in like.columns:
+        columns["n_chars"] = F.length(text).cast(like.schema["n_chars"].dataType)
+    return rows.select(*(value.alias(c) for c, value in columns.items()))
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop poor lines, and documents that the quality rules reject."""
+    """Drop poor lines, and documents that the quality rules reject; null and empty texts are among them."""
     small_batches(spark)
-    judged = docs.withColumn("_judged", rules.judge("text")).filter("_judged.kept")
-    return with_text(judged, "_judged.cleaned", docs.columns)
+    judged = apart(docs).withColumn("judged", rules.judge("text")).filter("judged.kept")
+    return together(judged, "judged.cleaned", docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; texts without words form one group."""
     small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once out of all texts."""
+    """Cut long passages that occur more than once out of all texts; null and short texts stay."""
     small_batches(spark)
-    found = substrings.find_repeats(docs).withColumn("_cut", substrings.without_repeats("text", "repeats"))
-    return with_text(found, "_cut", docs.columns)
+    found = substrings.find_repeats(apart(docs)).withColumn("cut", substrings.without_repeats("text", "repeats"))
+    return together(found, "cut", docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of the benchmark's items out of all texts."""
-    found = decontamination.find_items(docs, queries.read(spark, data_dir, "benchmark"))
-    return with_text(found.withColumn("_cut", decontamination.without_spans("text", "hits.spans")), "_cut", docs.columns)
+    """Cut passages of the benchmark's items out of all texts; null and empty texts stay."""
+    found = decontamination.find_items(apart(docs), queries.read(spark, data_dir, "benchmark"))
+    return together(found.withColumn("cut", decontamination.without_spans("text", "hits.spans")), "cut", docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each text, as little-endian unsigned 32-bit integers."""
+    """The token ids of each text, as little-endian unsigned 32-bit integers; a null text has none."""
     small_batches(spark)
     return docs.select("doc_id", bpe.encoded("text", queries.tokenizer()).alias("r")).select("doc_id", "r.n_tokens", "r.ids")
 
