@@ -120,13 +120,15 @@ def repeated_windows(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     texts = texts.select("row", "text")
     prefixes = texts.mapInArrow(suffix_rows(width, False), "prefix long").groupBy("prefix").count().filter("count > 1").checkpoint()
     leaves = texts.mapInArrow(suffix_rows(width, True), "prefix long, row long, start long, windows binary")
-    small = leaves.join(prefixes.filter(F.col("count") <= SUBTREE).select("prefix"), "prefix")
+    large = prefixes.filter(F.col("count") > SUBTREE).select("prefix")
+    n_large = large.count()
+    if n_large <= SENT_PREFIXES:  # then the many suffixes of one prefix stay where they are
+        large = F.broadcast(large)
+    small = leaves.join(large, "prefix", "left_anti") if n_large else leaves
+    small = small.join(prefixes.filter(F.col("count") <= SUBTREE).select("prefix"), "prefix")
     subtrees = small.groupBy("prefix").agg(F.collect_list(F.struct("row", "start", "windows")).alias("members"))
     found = subtrees.select("members").mapInArrow(deep_nodes, "row long, start long, windows long")
-    large = prefixes.filter(F.col("count") > SUBTREE).select("prefix")
-    if n := large.count():
-        if n <= SENT_PREFIXES:  # then the many suffixes of one prefix stay where they are
-            large = F.broadcast(large)
+    if n_large:
         found = found.union(repeated_in_large(leaves.join(large, "prefix")))
     return found.groupBy("row", "start").agg(F.bit_or("windows").alias("windows"))
 
