@@ -41,9 +41,9 @@ class ItemWindows:
 
     def __init__(self, items: list[tuple[str, bytes]], width: int = WINDOW) -> None:
         self.names = [item for item, _ in items]
-        words = [words_of(text) for _, text in items]
-        starts = word_counts(words)
-        self.words = np.concatenate([word_hashes(own) for own in words]) if items else np.empty(0, np.uint64)
+        hashes = [word_hashes(words_of(text)) for _, text in items]
+        starts = word_counts(hashes)
+        self.words = np.concatenate([np.empty(0, np.uint64), *hashes])
         sizes = np.diff(starts)
         self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
         for n in np.unique(np.minimum(sizes[sizes > 0], width)).tolist():
