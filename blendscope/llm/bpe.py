@@ -21,6 +21,8 @@ from blendscope.llm.texts import text_function
 
 #: Encoded words that a task remembers.
 REMEMBERED_WORDS = 150_000
+#: The last of the combining marks that all versions of Unicode order alike.
+LAST_MARK = "\u036f"
 
 
 def byte_symbols() -> dict[str, int]:
@@ -126,14 +128,14 @@ class WordEncoder:
         if not text.isascii():
             if not self.assigned.issuperset(text):
                 new = set(text) - self.assigned
-                if any(unicodedata.category(c) == "Cn" for c in new):
+                if any(unicodedata.category(c) == "Cn" or c > LAST_MARK and unicodedata.combining(c) for c in new):
                     return self._split_by_library(text)
                 self.assigned |= new
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.words.findall(text.lower())
 
     def _split_by_library(self, text: str) -> list[str]:
-        """As ``_split``, for characters that this Python's Unicode tables don't have yet."""
+        """As ``_split``, for characters that this Python's Unicode tables and the library's may order differently."""
         if self.library is None:
             from tokenizers import Tokenizer
 

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from blendscope.llm import packing
+from blendscope.llm import bpe, packing
 from blendscope.llm.queries import tokenizer
 
 CAPACITY = 64
@@ -108,3 +109,12 @@ def test_no_documents_and_bad_lengths(spark):
     assert packing.packed_documents(none, tokenizer()).count() == 0
     with pytest.raises(ValueError):
         packing.pack(spark.createDataFrame([(0,)], "length long"))
+
+
+def test_own_encoder_orders_marks_as_the_library_does(library):
+    """Made-up runs of letters and combining marks, some of which newer Unicode tables reorder."""
+    rng, encoder = random.Random(4), bpe.WordEncoder(tokenizer())
+    marks = [chr(c) for c in range(0x300, 0x20000) if unicodedata.combining(chr(c))]
+    texts = ["ת഻ּ"] + ["".join(rng.choice(marks) if rng.random() < 0.5 else chr(rng.randrange(0x61, 0xC00)) for _ in range(6)) for _ in range(30_000)]
+    found = encoder.encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
