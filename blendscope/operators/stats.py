@@ -9,6 +9,7 @@ over small per-group state tables; the values themselves stay distributed.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,22 +157,24 @@ def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], valu
     The rounds loop on the driver over a per-group state table (one row per
     group); each round is one distributed aggregate of the values that lie
     inside the group's cumulative bounds. Values and state are checkpointed
-    so lineage does not grow with the rounds.
+    so lineage does not grow with the rounds. Groups are numbered, as joins by
+    one number send the driver about 1 MB a round, and joins by several columns 67 MB.
     """
     ensure_checkpoint_dir(spark)
-    vals = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
+    found = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
     k = F.lit(sigmas)
 
-    def moments(df: DataFrame) -> DataFrame:
+    def moments(df: DataFrame, by: list[str]) -> DataFrame:
         equal = F.min("_v") == F.max("_v")
-        return df.groupBy(*keys).agg(
+        return df.groupBy(*by).agg(
             F.count(F.lit(1)).alias("_n"),
             F.when(equal, F.min("_v")).otherwise(F.avg("_v")).alias("_m"),
             F.when(equal & (F.count(F.lit(1)) > 1), 0.0).otherwise(F.stddev_samp("_v")).alias("_s"),
         )
 
-    first = moments(vals)
+    first = moments(found, keys)
     state = first.select(
+        F.monotonically_increasing_id().alias("_g"),
         *keys,
         F.col("_n").alias("n_total"),
         F.col("_n").alias("n_prev"),
@@ -183,14 +186,17 @@ def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], valu
         F.col("_s").isNull().alias("done"),
         F.col("_n").alias("n_kept"),
     ).checkpoint()
+    numbers = state.select("_g", *(F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(keys)))
+    vals = found.join(F.broadcast(numbers), same).select("_g", "_v").checkpoint()
     while not (active := state.where(~F.col("done"))).isEmpty():
-        inside = vals.join(active.select(*keys, "lo", "hi"), keys).where(
+        inside = vals.join(F.broadcast(active.select("_g", "lo", "hi")), "_g").where(
             (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
         )
-        m = moments(inside)
-        upd = active.join(m, keys, "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
-        stop = (F.col("_n") == F.col("n_prev")) | (F.col("_n") < 2)
-        upd = upd.select(
+        upd = state.join(F.broadcast(moments(inside, ["_g"])), "_g", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+        stop = F.col("done") | (F.col("_n") == F.col("n_prev")) | (F.col("_n") < 2)
+        state = upd.select(
+            "_g",
             *keys,
             "n_total",
             F.when(stop, F.col("n_prev")).otherwise(F.col("_n")).alias("n_prev"),
@@ -200,9 +206,8 @@ def trimmed_limits(spark: SparkSession, values: DataFrame, keys: list[str], valu
             F.when(stop, F.col("hi")).otherwise(F.least("hi", F.col("_m") + k * F.col("_s"))).alias("hi"),
             F.when(stop, F.col("rounds")).otherwise(F.col("rounds") + 1).alias("rounds"),
             stop.alias("done"),
-            F.col("_n").alias("n_kept"),
-        )
-        state = state.where("done").unionByName(upd).checkpoint()
+            F.when(F.col("done"), F.col("n_kept")).otherwise(F.col("_n")).alias("n_kept"),
+        ).checkpoint()
     return state.select(
         *keys,
         "center",

@@ -26,6 +26,14 @@ def test_limits_of_equal_values(spark):
     assert (row["center"], row["lower"], row["upper"], row["n_kept"]) == (0.1, 0.1, 0.1, 3)
 
 
+def test_limits_over_many_rounds(spark):
+    """Each round drops the largest value; a group without a name is trimmed like the others, and rounds add no partitions."""
+    rows = [(k, 1, float(v)) for k in ("a", None) for v in [0, 1] * 20 + [10**i for i in range(2, 8)]]
+    found = trimmed_limits(spark, spark.createDataFrame(rows, "k string, part int, v double"), ["k", "part"], "v")
+    assert [(r["n_kept"], r["n_total"], r["rounds"], r["center"]) for r in found.collect()] == [(40, 46, 7, 0.5)] * 2
+    assert found.rdd.getNumPartitions() <= 8
+
+
 def test_uneven_streams_lose_no_hour(spark, data_root):
     """One plant's export comes in many files, the other's in one, and still all closed hours are whole."""
     folder, data = fresh_folder(spark, "uneven"), f"{data_root}/sf0.001"
