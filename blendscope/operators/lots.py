@@ -51,6 +51,23 @@ GROUP_COLUMNS = KEY + [
 ]
 
 
+#: Additions that one task takes at a time; grouping and sorting them takes up to 2 KB each.
+ROWS_PER_TASK = 250_000
+
+
+def by_lot(additions: DataFrame, *lot: str, ranges: bool = False) -> DataFrame:
+    """The additions shuffled by lot, so that later groups and windows within lots need no other shuffle.
+
+    Spark sizes tasks by compressed bytes, and exports compress so well that a task would
+    get millions of rows. So large exports are dealt to as many tasks as their row count asks for.
+    With ``ranges`` each task has consecutive lots.
+    """
+    deal = additions.repartitionByRange if ranges else additions.repartition
+    tasks = -(-additions.count() // ROWS_PER_TASK)
+    few = tasks <= additions.sparkSession.sparkContext.defaultParallelism
+    return deal(*([] if few else [tasks]), *(lot or ["LOT_NUM"]))
+
+
 def addition_groups(canonical: DataFrame, *more: "F.Column") -> DataFrame:
     """One row per (lot, batch, material), nulls forming their own keys, with further aggregates if given.
 

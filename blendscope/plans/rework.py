@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendscope.functions import from_micro_units, micro_units, month_of, recode_material, time_from_parts
+from blendscope.operators.lots import by_lot
 from blendscope.sources import read_p1_log, read_p2_additions
 
 
@@ -29,7 +30,7 @@ def rework_by_lot(records: DataFrame) -> DataFrame:
     the rows are shuffled once.
     """
     lot = ["Site", "LOT_NUM"]
-    rows = records.repartition(*lot).groupBy(*lot, "BATCH_NUM", "MaterialID", "record_id").agg(
+    rows = by_lot(records, *lot).groupBy(*lot, "BATCH_NUM", "MaterialID", "record_id").agg(
         F.count("*").alias("copies"), F.max("weight").alias("weight"), F.max("END_TIME").alias("END_TIME")
     )
     weights = rows.groupBy(*lot, "BATCH_NUM", "MaterialID", "weight").agg(
