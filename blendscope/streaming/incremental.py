@@ -111,13 +111,14 @@ class LotTables:
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
         full = T.StructType([*schema.fields, T.StructField("bucket", T.LongType())])
-        return self.spark.read.schema(full).parquet(self._path(name)).join(buckets, "bucket", "left_semi").drop("bucket")
+        return self.spark.read.schema(full).parquet(self._path(name)).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
 
     # merging ---------------------------------------------------------------
     def merge(self, additions: DataFrame, orders: DataFrame | None = None) -> None:
         """Merge one slice of raw export rows and refresh the tables of its lots."""
-        partial = L.addition_groups(self.canonical(additions))
-        touched = self._touched(partial)
+        rows = self.canonical(additions)
+        partial = L.addition_groups(L.by_lot(rows, ranges=True))  # consecutive lots share few buckets, so few files
+        touched = self._touched(rows)
         self.log("groups", partial)
         if orders is not None:
             order_rows = orders.select(*ORDER_LOG_COLUMNS)
@@ -135,7 +136,8 @@ class LotTables:
             orders = orders.withColumn("bucket", self._bucket()).join(buckets, "bucket", "left_semi").drop("bucket")
         elif self.orders_export:
             orders = self.logged("orders", ORDER_LOG_SCHEMA, buckets)
-        stages = stages_from_groups(L.merge_addition_groups(self.logged("groups", group_schema, buckets)), self.plant, orders)
+        logged = L.by_lot(self.logged("groups", group_schema, buckets))
+        stages = stages_from_groups(L.merge_addition_groups(logged), self.plant, orders)
         self._replace("accuracy", stages.accuracy.select(*ACCURACY_COLUMNS), buckets)
         if self.plant.value_limit is not None or self.plant.one_batch_rule:
             self._replace("error_log", error_log_from(stages).select(*ERROR_LOG_COLUMNS), buckets)
@@ -156,7 +158,7 @@ class LotTables:
         """
         out = rows.withColumn("bucket", self._bucket()).unionByName(buckets, allowMissingColumns=True)
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", "bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(self._path(name))
