@@ -30,7 +30,7 @@ def errors_after(stages: PlantStages) -> DataFrame:
     """The plant's dosing errors by ingredient and the one before it, as counts and sums."""
     time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("END_TIME"))
     logged = F.collect_set(F.struct(time.alias("time"), F.col("record_id").alias("id"))).alias("logged")
-    groups = L.addition_groups(stages.raw.repartition("LOT_NUM"), logged)
+    groups = L.addition_groups(L.by_lot(stages.raw), logged)
     rows = with_predecessors(L.flagged_rows(groups, stages.plant, stages.lot_orders))
     return rows.groupBy(F.lit(stages.plant.site).alias("Site"), "MaterialID", F.col("before.MaterialID").alias("previous_material")).agg(
         F.count("*").alias("additions"), F.sum(micro_units("ACTUAL") - micro_units("TARGET")).alias("sum")

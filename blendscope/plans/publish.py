@@ -55,8 +55,8 @@ class ReportTables(dict[str, DataFrame]):
         return write_and_read_back(self.spark, rows, [], fresh_folder(self.spark, purpose))
 
     def distinct_additions(self, raw: DataFrame, plant: PlantRules) -> DataFrame:
-        groups = L.addition_groups(raw.repartition("LOT_NUM"), F.count("*").alias("raw_rows"))
-        return self.kept(groups, f"additions-{plant.site.lower()}").repartition("LOT_NUM")
+        groups = L.addition_groups(L.by_lot(raw), F.count("*").alias("raw_rows"))
+        return L.by_lot(self.kept(groups, f"additions-{plant.site.lower()}"))
 
     def row_counts(self) -> DataFrame:
         """Rows before and after cleaning; the newer plant's are counted once per order of their lot."""

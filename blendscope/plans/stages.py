@@ -61,7 +61,7 @@ class PlantStages:
 
 def stages_from_canonical(raw: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
                           exact_variants: bool = False) -> PlantStages:
-    return stages_from_groups(L.addition_groups(raw.repartition("LOT_NUM")), plant, orders, exact_variants, raw=raw)
+    return stages_from_groups(L.addition_groups(L.by_lot(raw)), plant, orders, exact_variants, raw=raw)
 
 
 def stages_from_groups(groups: DataFrame, plant: PlantRules, orders: DataFrame | None = None,
