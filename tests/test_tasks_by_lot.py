@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from blendscope.operators import lots as L
-from blendscope.plans import cleaning, rework
+from blendscope.plans import cleaning, repairs, rework
 
 JOBS = [
     rework.lot_rework_report,
+    repairs.missing_additions_located,
     cleaning.clean_p2,
 ]
 
