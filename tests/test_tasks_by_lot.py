@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from blendscope.operators import lots as L
-from blendscope.plans import cleaning, repairs, rework
+from blendscope.plans import cleaning, repairs, rework, running
 
 JOBS = [
     rework.lot_rework_report,
+    running.running_order_accuracy,
     repairs.missing_additions_located,
     cleaning.clean_p2,
 ]
