@@ -9,6 +9,7 @@ from blendscope.plans import cleaning, repairs, reports, rework, running
 
 JOBS = [
     rework.lot_rework_report,
+    reports.material_consumption_monthly,
     reports.addition_deviation_by_material,
     running.running_order_accuracy,
     repairs.missing_additions_located,
