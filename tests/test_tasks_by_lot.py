@@ -9,6 +9,7 @@ from blendscope.plans import cleaning, repairs, reports, rework, running
 
 JOBS = [
     rework.lot_rework_report,
+    cleaning.clean_p1,
     reports.batch_accuracy_trend,
     reports.material_consumption_monthly,
     reports.addition_deviation_by_material,
