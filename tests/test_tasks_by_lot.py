@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from blendscope.operators import lots as L
-from blendscope.plans import cleaning, repairs, reports, rework, running
+from blendscope.plans import cleaning, matched, repairs, reports, rework, running
 
 JOBS = [
     rework.lot_rework_report,
+    matched.error_by_previous_ingredient,
     cleaning.clean_p1,
     reports.batch_accuracy_trend,
     reports.material_consumption_monthly,
