@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from blendscope.operators import lots as L
-from blendscope.plans import cleaning, matched, repairs, reports, rework, running, sensitivity
+from blendscope.plans import cleaning, matched, quality, repairs, reports, rework, running, sensitivity
 
 JOBS = [
     rework.lot_rework_report,
+    quality.lots_without_first_batch,
     sensitivity.cleaning_rule_sensitivity,
     matched.error_by_previous_ingredient,
     cleaning.clean_p1,
