@@ -9,6 +9,7 @@ from blendscope.plans import cleaning, matched, quality, repairs, reports, rewor
 
 JOBS = [
     rework.lot_rework_report,
+    reports.abs_error_by_material,
     quality.lots_without_first_batch,
     sensitivity.cleaning_rule_sensitivity,
     matched.error_by_previous_ingredient,
