@@ -28,3 +28,8 @@ def test_tasks_follow_rows(spark, data_root, monkeypatch, capsys, job):
     monkeypatch.setattr(L, "ROWS_PER_TASK", 100)
     job(spark, f"{data_root}/sf0.001").explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_repeated_cleaning_keeps_its_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 20)
+    assert cleaning.clean_p2_to_fixpoint(spark, f"{data_root}/sf0.001").rdd.getNumPartitions() > 8
