@@ -14,7 +14,7 @@ from blendscope.plans import accuracy, quality
 from blendscope.session import fresh_folder
 from blendscope.sources import read_export, read_p1_log, read_p2_orders, schemas, table_path
 from blendscope.streaming import silences, streams
-from blendscope.streaming.incremental import p1_tables, p2_tables
+from blendscope.streaming.incremental import LotTables, p1_tables, p2_tables
 
 from conftest import rows_of
 
@@ -99,3 +99,9 @@ def test_late_rows_withdraw_stalls(spark, small):
         found.append(rows_of(silences.stream_stalled_lots(spark, data, state)))
     assert found[1] == rows_of(silences.stream_stalled_lots(spark, small))
     assert set(found[0]) - set(found[1])
+
+
+def test_merges_shuffle_the_log_once_per_table(spark, small, monkeypatch, capsys):
+    monkeypatch.setattr(LotTables, "_replace", lambda self, name, rows, buckets: rows.explain())
+    p1_tables(spark, fresh_folder(spark, "test-shuffles")).merge(read_p1_log(spark, small))
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
