@@ -7,8 +7,10 @@ sequence length alone, whatever the corpus holds.
 A grouping genetic algorithm looks for the best packing. A child takes whole well-filled
 sequences from one parent, then those of the other parent whose documents are still free;
 displaced documents go to the sequence with the least room that holds them. Islands,
-each in a task of its own, breed packings and hand their best on to the next island. At last
-every document finds its place in the packing by its rank among those of its length.
+each in a task of its own, breed packings and hand their best on to the next island. Before an
+island breeds, it improves its best packing by itself: sequences with room are taken apart and
+filled anew with documents that fit exactly. At last every document finds its place in the
+packing by its rank among those of its length.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ from blendscope.session import ensure_checkpoint_dir
 CAPACITY, END = 4096, 1
 #: Islands, packings on each, children between two migrations, and migrations at most.
 ISLANDS, POPULATION, CHILDREN, MIGRATIONS = 8, 10, 60, 4
+#: Times that an island refills its best packing before it breeds, and full sequences taken apart each time.
+REFILLS, REOPENED = 5, 300
+#: Lengths tried as the first of three that fill a room, from the longest on.
+TRIED = 100
 #: Pieces of one length that are ranked together.
 RANKED = 500_000
 #: Words whose ids a process remembers.
@@ -166,6 +172,49 @@ def best_fit(kept: Packing, free: dict[int, int], order: list[int], capacity: in
     return out
 
 
+def exact_fit(free: np.ndarray, room: int) -> list[int]:
+    """Up to three free documents that fill the room exactly, long ones first; none if there are no such."""
+    if free[room]:
+        return [room]
+    for first in (0, *np.flatnonzero(free[:room])[: -TRIED - 1 : -1].tolist()):
+        rest = room - first
+        there = free[: rest + 1] > 0
+        for second in np.flatnonzero(there & there[::-1])[:-3:-1].tolist():
+            lengths = [x for x in (first, second, rest - second) if x]
+            if all(free[x] >= lengths.count(x) for x in lengths):
+                return lengths
+    return []
+
+
+def refilled(packing: Packing, capacity: int, rng: random.Random) -> Packing:
+    """The packing with all sequences that have room, and some full ones, taken apart and filled anew.
+
+    Each gets its longest document first, and then such as leave no room, if there are any.
+    Sequences are filled alike as long as there are documents for it, so the work doesn't
+    grow with their number.
+    """
+    child, free = Counter(packing), np.zeros(capacity + 1, np.int64)
+    full = [p for p in packing if filled(p) == capacity]
+    opened = {p: n for p, n in packing.items() if filled(p) < capacity} | dict.fromkeys(rng.sample(full, min(REOPENED, len(full))), 1)
+    for pattern, n in opened.items():
+        child[pattern] -= n
+        for length, copies in pattern:
+            free[length] += n * copies
+    while free.any():
+        lengths, left, room = [], free.copy(), capacity
+        while len(fitting := np.flatnonzero(left[: room + 1])):
+            chosen = (lengths and exact_fit(left, room)) or [int(fitting[-1])]
+            lengths += chosen
+            room -= sum(chosen)
+            np.subtract.at(left, chosen, 1)
+        pattern = tuple(sorted(Counter(lengths).items(), reverse=True))
+        n = min(int(free[length]) // copies for length, copies in pattern)
+        child[pattern] += n
+        for length, copies in pattern:
+            free[length] -= n * copies
+    return +child
+
+
 def cross(one: Packing, other: Packing, counts: dict[int, int], capacity: int, rng: random.Random) -> Packing:
     """A child with well-filled sequences of ``other``, and those of ``one`` that still can be.
 
@@ -198,12 +247,15 @@ def breed(packings: list[Packing], counts: dict[int, int], capacity: int, rng: r
     """The best of an island after some children, or as soon as no packing can be better.
 
     A new island begins with documents packed in falling order of length, and then in
-    orders that are more or less like it.
+    orders that are more or less like it. The best packing is refilled before others are bred.
     """
-    bound, mix = least_sequences(counts, capacity), 0.0
-    while len(packings) < POPULATION and not (packings and packings[0].total() <= bound):
-        packings.append(best_fit(Counter(), counts, sorted(counts, key=lambda x: -x * rng.uniform(1 - mix, 1)), capacity))
-        mix = 0.5
+    bound = least_sequences(counts, capacity)
+    packings = sorted(packings, key=rating) or [best_fit(Counter(), counts, sorted(counts, reverse=True), capacity)]
+    for _ in range(REFILLS):
+        if packings[0].total() > bound:
+            packings[0] = min(packings[0], refilled(packings[0], capacity, rng), key=rating)
+    while len(packings) < POPULATION and packings[0].total() > bound:
+        packings.append(best_fit(Counter(), counts, sorted(counts, key=lambda x: -x * rng.uniform(0.5, 1)), capacity))
     packings.sort(key=rating)
     for _ in range(CHILDREN):
         if packings[0].total() <= bound:

@@ -95,6 +95,23 @@ def test_evolution_finds_packings_that_best_fit_misses():
     assert better >= 5
 
 
+def test_refilling_saves_the_sequence_that_best_fit_wastes(monkeypatch):
+    """Many documents whose sequences must be all but full for the least number; no breeding is needed."""
+    monkeypatch.setattr(packing, "CHILDREN", 0)
+    rng = random.Random(5)
+    lengths = [int(20 * 200 ** rng.random()) for _ in range(20_000)]
+    lengths.append(-sum(lengths) % packing.CAPACITY - 150)
+    counts = dict(Counter(lengths))
+    least = packing.least_sequences(counts, packing.CAPACITY)
+    assert lengths[-1] > 0 and packing.best_fit(Counter(), counts, sorted(counts, reverse=True), packing.CAPACITY).total() > least
+    found = packing.breed([], counts, packing.CAPACITY, random.Random(1))[0]
+    packed = Counter()
+    for pattern, n in found.items():
+        assert packing.filled(pattern) <= packing.CAPACITY
+        packed.update({length: k * n for length, k in pattern})
+    assert packed == counts and found.total() == least
+
+
 def test_many_pieces_of_one_length_are_ranked_in_lots(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANKED", 100)
     pieces = spark.createDataFrame([(5 if i % 3 else 7, "x") for i in range(900)], "length long, lot string")
