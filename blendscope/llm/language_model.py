@@ -47,11 +47,16 @@ def counts_of(steps: np.ndarray) -> np.ndarray:
     return np.where(steps > 0, (low + np.maximum(np.ceil(BASE**steps - 1e-9) - 1, low)) / 2, 0)
 
 
+def probes_of(hashes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first bit of an entry is, and how far it is to each next one, modulo the segment."""
+    mixed = joined(hashes, np.full(len(hashes), step, np.uint64))
+    return mixed.astype(np.uint32), (mixed >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
 def bits_of(hashes: np.ndarray, step: int) -> np.ndarray:
     """The bits of an entry, as places in its segment."""
-    mixed = joined(hashes, np.full(len(hashes), step, np.uint64))
-    strides = mixed >> np.uint64(32) | np.uint64(1)
-    return ((mixed[:, None] + np.arange(PROBES, dtype=np.uint64) * strides[:, None]) % np.uint64(SEGMENT)).astype(np.int64)
+    first, strides = probes_of(hashes, step)
+    return (first[:, None] + np.arange(PROBES, dtype=np.uint32) * strides[:, None]) % np.uint32(SEGMENT)
 
 
 def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
@@ -64,12 +69,18 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The approximate counts of n-grams, never too low by more than a step."""
-        steps, there = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-        rows = segment_of(hashes, len(self.octets))
+        steps, there, step = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 0
+        octets, starts = self.octets.reshape(-1), segment_of(hashes, len(self.octets)) * (SEGMENT // 8)
         while len(there):
-            bits = bits_of(hashes[there], int(steps[there[0]]) + 1)
-            there = there[(self.octets[rows[there, None], bits >> 3] >> (bits & 7).astype(np.uint8) & 1).all(axis=1)]
-            steps[there] += 1
+            step += 1
+            bits, strides = probes_of(hashes, step)
+            for _ in range(PROBES):  # most entries that are missing lack their first bit
+                place = bits & np.uint32(SEGMENT - 1)
+                found = np.flatnonzero(octets[starts + (place >> np.uint32(3))] >> (place & np.uint32(7)).astype(np.uint8) & np.uint8(1))
+                if len(found) < len(there):
+                    there, hashes, starts, bits, strides = (x[found] for x in (there, hashes, starts, bits, strides))
+                bits = bits + strides
+            steps[there] = step
         return counts_of(steps)
 
 
@@ -198,16 +209,17 @@ def text_scores(documents: DataFrame) -> DataFrame:
         all_found = least_inside == 1 or outside
 
         def read(hashes: np.ndarray) -> np.ndarray:
-            kind, place = np.unique(hashes, return_inverse=True)
-            n = ngrams.counts(kind)
-            return np.where(n < lowest, outside, n)[place]
+            n = ngrams.counts(hashes)
+            return np.where(n < lowest, outside, n)
 
         def rows(texts: list[bytes]) -> list[tuple]:
             hashes, pairs, starts = tokens_of(texts)
             kind, place = np.unique(hashes, return_inverse=True)
             at = np.minimum(np.searchsorted(known, kind.view(np.int64)), max(len(known) - 1, 0))
             exact = np.where(known[at] == kind.view(np.int64), known_counts[at], 0) if len(known) else np.zeros(len(kind), np.int64)
-            exact, rough, together = exact[place], read(hashes), read(pairs)
+            exact, rough = exact[place], read(kind)[place]
+            kind, place = np.unique(pairs, return_inverse=True)
+            together = read(kind)[place]
             before = np.roll(rough, 1)
             before[starts[:-1]] = rough[starts[1:] - 1]  # a text begins after an end
             seen = np.minimum(together, before)

@@ -249,6 +249,19 @@ def test_pairs_outside_the_filter_count(documents, texts, monkeypatch, entries):
         assert (i, n) == (j, m) and abs(score - exact) < (0.1 * n if entries else 1e-6)
 
 
+def test_filter_reads_back_the_counts_entered():
+    """Made-up hashes in one segment: those entered are never read too low, few others are found."""
+    rng = np.random.default_rng(4)
+    hashes, n = rng.integers(1 << 63, size=12_000, dtype=np.uint64), np.arange(12_000) % 40
+    entered, steps = n > 0, np.where(n > 0, language_model.steps_of(np.maximum(n, 1)), 0)
+    bits = np.zeros(language_model.SEGMENT, bool)
+    for step in range(1, steps.max() + 1):
+        bits[language_model.bits_of(hashes[steps >= step], step)] = True
+    found = language_model.CountFilter(np.packbits(bits, bitorder="little")[None]).counts(hashes)
+    exact = language_model.counts_of(steps)
+    assert (found >= exact).all() and (found[entered] == exact[entered]).mean() > 0.7 and (found[~entered] == 0).mean() > 0.7
+
+
 def test_pairs_seen_once_count(spark):
     rng = random.Random(9)
     rows = [(i, zlib.crc32(str(i).encode()) % 7 == 2, [*(f"w{rng.randrange(400)}" for _ in range(100)), None]) for i in range(40)]
