@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -221,38 +223,31 @@ def duplicate_additions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where((F.col("resent_rows") > 0) | (F.col("repeated_keys") > 0))
 
 
-def _text(c: str, dtype: T.DataType):
-    col = F.col(c)
+def _text(col: "F.Column", dtype: T.DataType):
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     return col.cast("string")
 
 
 def profile_export(df: DataFrame, table_name: str, schema: T.StructType) -> DataFrame:
-    """Rows, nulls, distinct non-null values and min/max per column of one
-    export, computed in one aggregate over the table."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in schema.fields:
-        aggs += [
-            F.count(f.name).alias(f"{f.name}__n"),
-            F.count_distinct(f.name).alias(f"{f.name}__d"),
-            F.min(f.name).alias(f"{f.name}__min"),
-            F.max(f.name).alias(f"{f.name}__max"),
-        ]
-    one = df.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            (F.col("__rows") - F.col(f"{f.name}__n")).alias("nulls"),
-            F.col(f"{f.name}__d").alias("distinct_values"),
-            _text(f"{f.name}__min", f.dataType).alias("min_value"),
-            _text(f"{f.name}__max", f.dataType).alias("max_value"),
-        )
-        for f in schema.fields
-    ]
-    return one.select(
-        F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.explode(F.array(*per_column)).alias("c")
-    ).select("table_name", "c.column_name", "rows", "c.nulls", "c.distinct_values", "c.min_value", "c.max_value")
+    """Rows, nulls, distinct non-null values and min/max per column of one export.
+
+    Every column is grouped by its own values and then summed up. So each is read once,
+    and tasks hold single values instead of a copy of the row for every column.
+    """
+
+    def profile(f: T.StructField) -> DataFrame:
+        values = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counted = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        return values.agg(
+            counted(F.col("n")).alias("rows"),
+            counted(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            _text(F.min("value"), f.dataType).alias("min_value"),
+            _text(F.max("value"), f.dataType).alias("max_value"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, schema.fields))
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:

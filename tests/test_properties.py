@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blendscope import sinks
 from blendscope.operators.plants import P1, p1_canonical
@@ -174,6 +175,17 @@ def test_export_profile_counts(spark, small):
     assert prof[("p2_additions", "END_TIME")]["min_value"].count(":") == 2
 
 
+def test_export_profile_copies_no_rows(spark, small, capsys):
+    """Counting distinct values of many columns at once would expand each row to one copy per column."""
+    quality.export_profile(spark, small).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
+def test_export_profile_of_an_empty_export(spark):
+    (row,) = quality.profile_export(spark.createDataFrame([], "a long"), "none", T.StructType([T.StructField("a", T.LongType())])).collect()
+    assert tuple(row) == ("none", "a", 0, 0, 0, None, None)
+
+
 def test_missing_column_fails_ingest(spark, small, tmp_path):
     path = str(tmp_path / "p2_orders.parquet")
     spark.read.parquet(f"{small}/p2_orders.parquet").select("LOT_NUM").write.parquet(path)
