@@ -138,9 +138,15 @@ class LotTables:
             orders = self.logged("orders", ORDER_LOG_SCHEMA, buckets)
         logged = L.by_lot(self.logged("groups", group_schema, buckets))
         stages = stages_from_groups(L.merge_addition_groups(logged), self.plant, orders)
-        self._replace("accuracy", stages.accuracy.select(*ACCURACY_COLUMNS), buckets)
-        if self.plant.value_limit is not None or self.plant.one_batch_rule:
+        if self.plant.value_limit is None and not self.plant.one_batch_rule:
+            self._replace("accuracy", stages.accuracy.select(*ACCURACY_COLUMNS), buckets)
+            return
+        stages.materials.persist()  # both tables come from it, so the log is read and shuffled once
+        try:
+            self._replace("accuracy", stages.accuracy.select(*ACCURACY_COLUMNS), buckets)
             self._replace("error_log", error_log_from(stages).select(*ERROR_LOG_COLUMNS), buckets)
+        finally:
+            stages.materials.unpersist()
 
     def refresh_from(self, name: str, merged: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
         """Recompute derived tables from a log, for the buckets that ``merged`` rows touch."""

@@ -105,3 +105,11 @@ def test_merges_shuffle_the_log_once_per_table(spark, small, monkeypatch, capsys
     monkeypatch.setattr(LotTables, "_replace", lambda self, name, rows, buckets: rows.explain())
     p1_tables(spark, fresh_folder(spark, "test-shuffles")).merge(read_p1_log(spark, small))
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_merges_derive_both_tables_from_one_pass(spark, small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(LotTables, "_replace", lambda self, name, rows, buckets: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    adds = read_export(spark, table_path(small, "p2_additions"), schemas.P2_ADDITIONS)
+    p2_tables(spark, fresh_folder(spark, "test-one-pass")).merge(adds, read_p2_orders(spark, small))
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
