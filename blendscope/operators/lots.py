@@ -55,17 +55,23 @@ GROUP_COLUMNS = KEY + [
 ROWS_PER_TASK = 250_000
 
 
+def task_count(rows: DataFrame) -> list[int]:
+    """How many tasks the rows need, as the first arguments of a repartition: none where Spark's own number will do.
+
+    Spark sizes tasks by compressed bytes, and exports compress so well that a task would
+    get millions of rows. So large tables are counted.
+    """
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    return [] if tasks <= rows.sparkSession.sparkContext.defaultParallelism else [tasks]
+
+
 def by_lot(additions: DataFrame, *lot: str, ranges: bool = False) -> DataFrame:
     """The additions shuffled by lot, so that later groups and windows within lots need no other shuffle.
 
-    Spark sizes tasks by compressed bytes, and exports compress so well that a task would
-    get millions of rows. So large exports are dealt to as many tasks as their row count asks for.
-    With ``ranges`` each task has consecutive lots.
+    Large exports are dealt to as many tasks as their row count asks for. With ``ranges`` each task has consecutive lots.
     """
     deal = additions.repartitionByRange if ranges else additions.repartition
-    tasks = -(-additions.count() // ROWS_PER_TASK)
-    few = tasks <= additions.sparkSession.sparkContext.defaultParallelism
-    return deal(*([] if few else [tasks]), *(lot or ["LOT_NUM"]))
+    return deal(*task_count(additions), *(lot or ["LOT_NUM"]))
 
 
 def addition_groups(canonical: DataFrame, *more: "F.Column") -> DataFrame:

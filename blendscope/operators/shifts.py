@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blendscope.operators import lots
 from blendscope.session import ensure_checkpoint_dir
 
 #: Values that one task takes at a time.
@@ -53,19 +54,30 @@ def split_points(values: np.ndarray, significance: float = SIGNIFICANCE) -> list
 
 
 def split_by_spark(rows: DataFrame, keys: list[str], significance: float) -> DataFrame:
-    """Each stretch's best place to split, ``at``; no row for a stretch that stays whole."""
-    stretch = [*keys, "after"]
+    """Each stretch's best place to split, ``at``; no row for a stretch that stays whole.
+
+    Values that are more common than a task should hold are few, so their ranks go to the
+    rows instead. Within a day the running sum is farthest from zero at its highest or its
+    lowest, so each day leaves only these two places.
+    """
+    stretch, tasks = [*keys, "after"], lots.task_count(rows)
     same = rows.groupBy(*stretch, "value").agg(F.count("*").alias("same"))
     whole = Window.partitionBy(*stretch)
     same = same.withColumns({"n": F.sum("same").over(whole), "up_to": F.sum("same").over(whole.orderBy("value"))})
-    ranks = same.select(*stretch, "value", "n", (2 * F.col("up_to") - F.col("same") - F.col("n")).alias("centred"))
-    rows = rows.join(ranks, [*stretch, "value"]).withColumn("day", F.floor(F.col("place.time") / DAY))
-    days = rows.groupBy(*stretch, "day").agg(F.sum("centred").alias("sum"))
-    days = days.select(*stretch, "day", (F.sum("sum").over(whole.orderBy("day")) - F.col("sum")).alias("before"))
+    equal = [*stretch, "value"]
+    ranks = same.select(*equal, "same", "n", (2 * F.col("up_to") - F.col("same") - F.col("n")).alias("centred")).checkpoint()
+    is_common = F.col("same") > lots.ROWS_PER_TASK
+    common = F.broadcast(ranks.where(is_common))
+    rare = rows.join(common, equal, "left_anti").repartition(*tasks, *equal).join(ranks.where(~is_common).repartition(*tasks, *equal), equal)
+    ranked = rows.join(common, equal).unionByName(rare).withColumn("day", F.floor(F.col("place.time") / DAY))
     in_day = F.sum("centred").over(Window.partitionBy(*stretch, "day").orderBy("place"))
-    sums = rows.withColumn("in_day", in_day).join(days, [*stretch, "day"])
-    distance = F.abs(F.col("before") + F.col("in_day"))
-    best = sums.groupBy(*stretch, "n").agg(F.min(F.struct((-distance).alias("distance"), "place")).alias("best"))
+    days = ranked.repartition(*tasks, *stretch, "day").withColumn("in_day", in_day).groupBy(*stretch, "day").agg(
+        F.max("n").alias("n"), F.sum("centred").alias("sum"),
+        F.array(*(F.min(F.struct((sign * F.col("in_day")).alias("far"), "place", "in_day")) for sign in (1, -1))).alias("ends"),
+    )
+    days = days.withColumn("before", F.sum("sum").over(whole.orderBy("day")) - F.col("sum")).withColumn("end", F.explode("ends"))
+    distance = F.abs(F.col("before") + F.col("end.in_day"))
+    best = days.groupBy(*stretch, "n").agg(F.min(F.struct((-distance).alias("distance"), "end.place")).alias("best"))
     n = F.col("n").cast("double")
     least = F.sqrt(F.lit(math.log(2 / significance) / 6) * (n * n * n + n * n))
     return best.where(-F.col("best.distance") > least).select(*stretch, F.col("best.place").alias("at"))
@@ -88,11 +100,12 @@ def shift_periods(rows: DataFrame, keys: list[str], significance: float = SIGNIF
     short = []
     while True:
         long = rows.groupBy(*stretch).count().where(F.col("count") > in_task).select(*stretch).checkpoint()
-        short.append(rows.join(long, stretch, "left_anti"))
+        few = F.broadcast(long)  # each stands for more than ``in_task`` rows
+        short.append(rows.join(few, stretch, "left_anti").repartition(*lots.task_count(rows), *stretch))
         if long.isEmpty():
             break
-        rows = rows.join(long, stretch)
-        splits = split_by_spark(rows, keys, significance).checkpoint()
+        rows = rows.join(few, stretch)
+        splits = F.broadcast(split_by_spark(rows, keys, significance).checkpoint())
         whole.append(rows.join(splits, stretch, "left_anti").groupBy(*stretch).agg(*totals).drop("after"))
         after = F.when(F.col("place") > F.col("at"), F.col("at")).otherwise(F.col("after"))
         rows = rows.join(splits, stretch).withColumn("after", after).drop("at").checkpoint()

@@ -56,6 +56,12 @@ def test_periods_are_the_same_wherever_they_are_split(spark, in_task):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_common_values_are_ranked_where_they_are(spark, monkeypatch):
+    """Tasks stay small although most values are equal, and the periods are the same."""
+    monkeypatch.setattr(shifts.lots, "ROWS_PER_TASK", 4)
+    test_periods_are_the_same_wherever_they_are_split(spark, 20)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_addition_is_in_one_period(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blendscope.operators import lots as L
-from blendscope.plans import cleaning, matched, quality, repairs, reports, rework, running, sensitivity
+from blendscope.plans import cleaning, matched, quality, repairs, reports, rework, running, sensitivity, shifts
 
 JOBS = [
     rework.lot_rework_report,
@@ -20,6 +20,7 @@ JOBS = [
     running.running_order_accuracy,
     repairs.missing_additions_located,
     cleaning.clean_p2,
+    shifts.dosing_shift_periods,
 ]
 
 
